@@ -1,0 +1,53 @@
+"""Reference SQL: for each query whose result plain SQL can state, a DuckDB-dialect statement over
+the seven tables (registered as views under their own names) that returns the same rows.
+
+The statements live as ``.sql`` files next to the module that implements the query. They are a
+second, independent statement of what each report means and are used to check the Spark
+operators; they are not executed by the library itself.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Query name -> subpackage holding its .sql file.
+_LOCATIONS = {
+    "load_tables": "sources",
+    "labelled_subscriptions": "operators",
+    "subscription_counts": "operators",
+    "active_members": "operators",
+    "active_subscriptions": "operators",
+    "active_subscription_counts": "operators",
+    "lapsed_statuses": "operators",
+    "current_titles": "operators",
+    "lapsed_members": "operators",
+    "lapsed_counts": "operators",
+    "lapsed_counts_ci": "operators",
+    "member_ids": "operators",
+    "title_catalog": "operators",
+    "clean_history_dates": "operators",
+    "status_history": "operators",
+    "title_history": "operators",
+    "member_histories": "operators",
+    "member_lookup": "operators",
+    "status_year_counts": "operators",
+    "title_year_counts": "operators",
+    "oldest_title_year": "operators",
+    "titles_by_year": "operators",
+    "integrity_audit": "operators",
+}
+
+# Statements that read another query's result as a view rather than the tables alone.
+DERIVED = {"audit_summary": ("operators", "integrity_audit")}
+
+
+def names() -> list[str]:
+    """Names of the queries with reference SQL over the tables alone."""
+    return list(_LOCATIONS)
+
+
+def reference_sql(name: str) -> str:
+    """The reference statement for query ``name``."""
+    package = _LOCATIONS.get(name) or DERIVED[name][0]
+    path = resources.files(f"membership_analytics.{package}").joinpath(f"{name}.sql")
+    return path.read_text(encoding="utf-8")

@@ -1,0 +1,78 @@
+"""Each operator returns the same rows as its reference SQL run by DuckDB over the same tables,
+on the small scale tables and on the copy full of nulls, repeats and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from membership_analytics import operators as ops
+from membership_analytics.reference_sql import reference_sql
+from membership_analytics.sources import table_row_counts
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import duck_connection
+
+
+def _all_history_ids(t):
+    return t.ms_m_status.select("member_id").unionByName(t.ms_m_title.select("member_id")).distinct()
+
+
+CASES = {
+    "load_tables": (table_row_counts, False),
+    "labelled_subscriptions": (ops.labelled_subscriptions, False),
+    "subscription_counts": (ops.subscription_counts, True),
+    "active_members": (ops.active_members, False),
+    "active_subscriptions": (ops.active_subscriptions, False),
+    "active_subscription_counts": (ops.active_subscription_counts, True),
+    "lapsed_statuses": (ops.lapsed_statuses, False),
+    "current_titles": (ops.current_titles, False),
+    "lapsed_members": (ops.lapsed_members, False),
+    "lapsed_counts": (ops.lapsed_counts, True),
+    "lapsed_counts_ci": (ops.lapsed_counts_ci, True),
+    "member_ids": (ops.member_ids, False),
+    "title_catalog": (ops.title_catalog, False),
+    "clean_history_dates": (ops.clean_history_dates, False),
+    "status_history": (ops.status_history, True),
+    "title_history": (ops.title_history, True),
+    "member_histories": (ops.member_histories, False),
+    "member_lookup": (lambda t: ops.member_lookup(t, _all_history_ids(t)), False),
+    "status_year_counts": (ops.status_year_counts, False),
+    "title_year_counts": (ops.title_year_counts, False),
+    "oldest_title_year": (ops.oldest_title_year, False),
+    "titles_by_year": (ops.titles_by_year, True),
+    "integrity_audit": (ops.integrity_audit, False),
+}
+
+# Sorted on keys that leave ties; those queries are compared with their tie columns only.
+PARTIAL_ORDER = {"status_history": 3, "title_history": 2}
+
+
+@pytest.fixture(scope="module", params=["sf0001", "odd"])
+def dataset(request, spark):
+    folder = request.getfixturevalue(request.param)
+    tables = request.getfixturevalue(f"tables_{request.param}")
+    return tables, duck_connection(folder)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(name, dataset):
+    tables, con = dataset
+    build, ordered = CASES[name]
+    actual = spark_rows(build(tables))
+    expected = duck_rows(con, reference_sql(name))
+    assert_same_rows(actual, expected)
+    if ordered:
+        width = PARTIAL_ORDER.get(name)
+        if width:
+            assert [r[:width] for r in actual] == [r[:width] for r in expected]
+        else:
+            assert actual == expected
+
+
+def test_audit_summary_matches_reference_sql(dataset):
+    tables, con = dataset
+    audit = ops.integrity_audit(tables)
+    con.register("integrity_audit", audit.toPandas())
+    actual = spark_rows(ops.audit_summary(audit))
+    expected = duck_rows(con, reference_sql("audit_summary"))
+    assert_same_rows(actual, expected)
+    assert actual, "the test tables hold known integrity problems"
