@@ -37,17 +37,23 @@ _LOCATIONS = {
     "integrity_audit": "operators",
 }
 
-# Statements that read another query's result as a view rather than the tables alone.
+# Statements written over another query's result, which is inlined as a named subquery.
 DERIVED = {"audit_summary": ("operators", "integrity_audit")}
 
 
 def names() -> list[str]:
-    """Names of the queries with reference SQL over the tables alone."""
-    return list(_LOCATIONS)
+    """Names of the queries with reference SQL."""
+    return [*_LOCATIONS, *DERIVED]
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement for query ``name``."""
-    package = _LOCATIONS.get(name) or DERIVED[name][0]
+def _read(package: str, name: str) -> str:
     path = resources.files(f"membership_analytics.{package}").joinpath(f"{name}.sql")
     return path.read_text(encoding="utf-8")
+
+
+def reference_sql(name: str) -> str:
+    """The reference statement for query ``name``, reading the seven tables only."""
+    if name in _LOCATIONS:
+        return _read(_LOCATIONS[name], name)
+    package, base = DERIVED[name]
+    return f"WITH {base} AS (\n{_read(_LOCATIONS[base], base)}\n)\n{_read(package, name)}"
