@@ -8,7 +8,7 @@ member with very many rows from flooding one task and shuffles counts instead of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membership_analytics.functions.dates import year_number, year_text
@@ -41,6 +41,13 @@ def lapsed_statuses(
     ).select("member_id", "updated_at")
 
 
+def _named_titles(tables: MembershipTables, excluded_title: str, collation: str) -> DataFrame:
+    """Titles that count: named and not the excluded one. Columns: title_id, title."""
+    return tables.ms_title.filter(text_differs(F.col("name"), excluded_title, collation)).select(
+        F.col("id").alias("title_id"), F.col("name").alias("title")
+    )
+
+
 def current_titles(
     tables: MembershipTables, *, excluded_title: str = EXCLUDED_TITLE, collation: str = BINARY
 ) -> DataFrame:
@@ -48,15 +55,47 @@ def current_titles(
 
     The grant date plays no part. Columns: member_id, title.
     """
-    titles = tables.ms_title.filter(text_differs(F.col("name"), excluded_title, collation)).select(
-        F.col("id").alias("title_id"), F.col("name").alias("title")
-    )
+    titles = _named_titles(tables, excluded_title, collation)
     grants = tables.ms_m_title.filter(F.col("current") == 1)
     return grants.join(titles, grants.ms_title_id == titles.title_id, "inner").select(
         "member_id", "title"
     )
 
 
+def _current_title_counts(
+    tables: MembershipTables, excluded_title: str, collation: str
+) -> DataFrame:
+    """Current grants of counted titles per (member, title id). Columns: member_id, title_id, m."""
+    titles = _named_titles(tables, excluded_title, collation).select("title_id")
+    grants = tables.ms_m_title.filter((F.col("current") == 1) & F.col("member_id").isNotNull())
+    return (
+        grants.join(titles, grants.ms_title_id == titles.title_id, "left_semi")
+        .groupBy("member_id", F.col("ms_title_id").alias("title_id"))
+        .agg(F.count(F.lit(1)).alias("m"))
+    )
+
+
+def _lapsed_status_counts(
+    tables: MembershipTables,
+    year: Column,
+    lapsed_status_id: int,
+    excluded_comment: str,
+    collation: str,
+) -> DataFrame:
+    """Counted lapsed status rows per (member, lapse year). Columns: member_id, lapse, k."""
+    return (
+        lapsed_statuses(
+            tables,
+            lapsed_status_id=lapsed_status_id,
+            excluded_comment=excluded_comment,
+            collation=collation,
+        )
+        .filter(F.col("member_id").isNotNull())
+        .groupBy("member_id", year.alias("lapse"))
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+
+
 def lapsed_members(
     tables: MembershipTables,
     *,
@@ -66,26 +105,24 @@ def lapsed_members(
 ) -> DataFrame:
     """One row per (lapsed status row, current title row) pair of the same member.
 
-    Each side is counted per (member, lapse year text) and (member, title) first; the joined
-    counts are then expanded back into rows in balanced chunks. Columns: title, member_id,
-    lapsed_on (first four characters of ``updated_at``).
+    Each side is counted per member first; the joined counts are named and then expanded back
+    into rows in balanced chunks. Columns: title, member_id, lapsed_on (first four characters of
+    ``updated_at``).
     """
-    statuses = (
-        lapsed_statuses(
-            tables, lapsed_status_id=lapsed_status_id, excluded_comment=excluded_comment
-        )
-        .filter(F.col("member_id").isNotNull())
-        .groupBy("member_id", year_text(F.col("updated_at")).alias("lapsed_on"))
-        .agg(F.count(F.lit(1)).alias("k"))
+    statuses = _lapsed_status_counts(
+        tables, year_text(F.col("updated_at")), lapsed_status_id, excluded_comment, BINARY
     )
-    titles = (
-        current_titles(tables, excluded_title=excluded_title)
-        .filter(F.col("member_id").isNotNull())
-        .groupBy("member_id", "title")
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
-    pairs = statuses.join(titles, "member_id").select(
-        "title", "member_id", "lapsed_on", (F.col("k") * F.col("m")).alias("n")
+    titles = _current_title_counts(tables, excluded_title, BINARY)
+    names = _named_titles(tables, excluded_title, BINARY)
+    pairs = (
+        statuses.join(titles, "member_id")
+        .join(names, "title_id")
+        .select(
+            "title",
+            "member_id",
+            F.col("lapse").alias("lapsed_on"),
+            (F.col("k") * F.col("m")).alias("n"),
+        )
     )
     return expand_counts(pairs, "n")
 
@@ -102,31 +139,32 @@ def lapsed_counts(
 
     ``lapsed_year`` is the first four characters of ``updated_at`` as an integer: 0 for a zero
     date, NULL when NULL. Titles sharing a name (under ``collation``) form one group, labelled with
-    the byte-wise smallest stored name. Ordered by lapsed_year (NULL first), then title.
-    Columns: lapsed_year, title, count.
+    the byte-wise smallest stored name among the titles counted in it. Ordered by lapsed_year
+    (NULL first), then title. Columns: lapsed_year, title, count.
+
+    Both sides are counted per member on numeric keys, the pairs are added up per (year, title
+    id), and only that small result is named and merged by name.
     """
-    statuses = (
-        lapsed_statuses(
-            tables,
-            lapsed_status_id=lapsed_status_id,
-            excluded_comment=excluded_comment,
-            collation=collation,
-        )
-        .filter(F.col("member_id").isNotNull())
-        .groupBy("member_id", year_number(F.col("updated_at")).alias("lapsed_year"))
-        .agg(F.count(F.lit(1)).alias("k"))
+    statuses = _lapsed_status_counts(
+        tables, year_number(F.col("updated_at")), lapsed_status_id, excluded_comment, collation
     )
-    titles = (
-        current_titles(tables, excluded_title=excluded_title, collation=collation)
-        .filter(F.col("member_id").isNotNull())
-        .groupBy("member_id", comparison_key(F.col("title"), collation).alias("title_key"))
-        .agg(F.count(F.lit(1)).alias("m"), F.min("title").alias("title"))
+    titles = _current_title_counts(tables, excluded_title, collation)
+    per_title_id = (
+        statuses.join(titles, "member_id")
+        .groupBy("lapse", "title_id")
+        .agg(F.sum(F.col("k") * F.col("m")).alias("n"))
     )
+    named = per_title_id.join(_named_titles(tables, excluded_title, collation), "title_id")
+    if collation == BINARY:
+        grouped = named.groupBy(F.col("lapse").alias("lapsed_year"), "title").agg(
+            F.sum("n").cast("long").alias("count")
+        )
+    else:
+        grouped = named.groupBy(
+            F.col("lapse").alias("lapsed_year"), comparison_key(F.col("title"), collation)
+        ).agg(F.min("title").alias("title"), F.sum("n").cast("long").alias("count"))
     return (
-        statuses.join(titles, "member_id")
-        .groupBy("lapsed_year", "title_key")
-        .agg(F.sum(F.col("k") * F.col("m")).cast("long").alias("count"), F.min("title").alias("title"))
-        .select(F.col("lapsed_year").cast("int"), "title", "count")
+        grouped.select(F.col("lapsed_year").cast("int"), "title", "count")
         .orderBy(F.asc_nulls_first("lapsed_year"), F.asc_nulls_first("title"))
     )
 
