@@ -4,15 +4,17 @@
 staged table is therefore kept in blocks of member ids (``member_id`` divided by ``block_size``,
 one Parquet partition per block, NULL ids in their own block). A refresh
 
-1. finds the source rows created or updated at or after the newest timestamp already staged
-   (a plain comparison that Parquet and JDBC sources evaluate at the source);
+1. finds the source rows created or updated after the newest timestamp already staged and no
+   later than now (plain comparisons that Parquet and JDBC sources evaluate at the source;
+   placeholder stamps in the future are not changes);
 2. collects the blocks those rows fall in (a bounded list: at most one entry per block);
 3. re-reads the source rows of just those blocks, as member-id range predicates that also reach
    the source, and replaces those partitions with dynamic partition overwrite.
 
-Blocks without a change are not read or written. A change that moves neither timestamp (or a
-row created with zero dates) is only picked up by a full copy, which is what the first refresh
-of an empty staging folder does.
+Blocks without a change are not read or written. A change that moves neither timestamp, a row
+created with zero or future dates, or a row stamped in the same second as the newest staged
+one but written after the copy is only picked up by a full copy, which is what the first
+refresh of an empty staging folder does.
 """
 
 from __future__ import annotations
@@ -89,7 +91,12 @@ def refresh_staged_statuses(
     if mark is None:
         fresh = source
     else:
-        changed = source.filter((F.col("updated_at") >= mark) | (F.col("created_at") >= mark))
+        now = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
+
+        def recent(stamp: str) -> Column:
+            return (F.col(stamp) > mark) & (F.col(stamp) <= now)
+
+        changed = source.filter(recent("updated_at") | recent("created_at"))
         blocks = [
             r.block
             for r in changed.select(_block(F.col("member_id"), block_size).alias("block"))
