@@ -9,6 +9,7 @@ without dropping, merging or deduplicating a single row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -104,9 +105,10 @@ def read_parquet_tables(
     Each table's files are listed once, here; every report computed from the returned bundle
     therefore reads the same files even if more land in the folder meanwhile.
     """
-    frames = {
-        t: spark.read.parquet(layout.format(folder=folder.rstrip("/"), table=t)) for t in TABLE_NAMES
-    }
+    paths = [layout.format(folder=folder.rstrip("/"), table=t) for t in TABLE_NAMES]
+    # Each read infers the stored schema from file footers (a small job); the seven run at once.
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        frames = dict(zip(TABLE_NAMES, pool.map(spark.read.parquet, paths)))
     return conform_tables(frames)
 
 
