@@ -66,19 +66,28 @@ def lapsed_document(report: DataFrame) -> DataFrame:
 
 
 def titles_document(grid: DataFrame, titles: Sequence[str] = REPORTED_TITLES) -> DataFrame:
-    """One row, column ``json``: each year of ``grid`` mapped to its ordered one-entry objects."""
+    """One row, column ``json``: each year of ``grid`` (in year order) mapped to its ordered
+    one-entry objects."""
     position = F.array_position(F.array(*[F.lit(t) for t in titles]), F.col("title"))
     per_year = grid.groupBy("year").agg(
+        F.array_sort(F.collect_list(F.struct(position.alias("pos"), "title", "count"))).alias(
+            "cells"
+        )
+    )
+    # Maps cannot be sorted: order years and cells first, build the one-entry maps last.
+    entries = F.array_sort(F.collect_list(F.struct("year", "cells")))
+    years = F.map_from_entries(
         F.transform(
-            F.array_sort(F.collect_list(F.struct(position.alias("pos"), "title", "count"))),
-            lambda x: F.create_map(x["title"], x["count"]),
-        ).alias("cells")
+            entries,
+            lambda e: F.struct(
+                e["year"].cast("string"),
+                F.transform(e["cells"], lambda c: F.create_map(c["title"], c["count"])),
+            ),
+        )
+    )
+    return per_year.agg(years.alias("years")).select(
+        F.to_json("years", JSON_OPTIONS).alias("json")
     )
-    return per_year.agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.col("year").cast("string"), F.col("cells")))
-        ).alias("years")
-    ).select(F.to_json("years", JSON_OPTIONS).alias("json"))
 
 
 def rows_json(tables: MembershipTables) -> DataFrame:

@@ -35,10 +35,17 @@ _LOCATIONS = {
     "oldest_title_year": "operators",
     "titles_by_year": "operators",
     "integrity_audit": "operators",
+    "rows_json": "operators",
+    "titles_by_year_json": "operators",
+    "member_histories_export": "operators",
 }
 
-# Statements written over another query's result, which is inlined as a named subquery.
-DERIVED = {"audit_summary": ("operators", "integrity_audit")}
+# Statements written over other queries' results, which are inlined as named subqueries.
+DERIVED = {
+    "audit_summary": ("operators", ("integrity_audit",)),
+    "titles_by_year_wide": ("operators", ("titles_by_year",)),
+    "membership_report_run": ("plans", ("rows_json", "titles_by_year_json")),
+}
 
 
 def names() -> list[str]:
@@ -55,5 +62,6 @@ def reference_sql(name: str) -> str:
     """The reference statement for query ``name``, reading the seven tables only."""
     if name in _LOCATIONS:
         return _read(_LOCATIONS[name], name)
-    package, base = DERIVED[name]
-    return f"WITH {base} AS (\n{_read(_LOCATIONS[base], base)}\n)\n{_read(package, name)}"
+    package, bases = DERIVED[name]
+    inlined = ",\n".join(f"{b} AS (\n{_read(_LOCATIONS[b], b)}\n)" for b in bases)
+    return f"WITH {inlined}\n{_read(package, name)}"

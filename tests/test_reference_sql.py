@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from membership_analytics import operators as ops
+from membership_analytics.operators import export
 from membership_analytics.reference_sql import reference_sql
 from membership_analytics.sources import table_row_counts
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -40,6 +41,10 @@ CASES = {
     "oldest_title_year": (ops.oldest_title_year, False),
     "titles_by_year": (ops.titles_by_year, True),
     "integrity_audit": (ops.integrity_audit, False),
+    "titles_by_year_wide": (ops.titles_by_year_wide, True),
+    "rows_json": (export.rows_json, False),
+    "titles_by_year_json": (export.titles_by_year_json, False),
+    "member_histories_export": (lambda t: export.member_documents(ops.member_histories(t)), False),
 }
 
 # Sorted on keys that leave ties; those queries are compared with their tie columns only.
@@ -70,9 +75,7 @@ def test_matches_reference_sql(name, dataset):
 
 def test_audit_summary_matches_reference_sql(dataset):
     tables, con = dataset
-    audit = ops.integrity_audit(tables)
-    con.register("integrity_audit", audit.toPandas())
-    actual = spark_rows(ops.audit_summary(audit))
+    actual = spark_rows(ops.audit_summary(ops.integrity_audit(tables)))
     expected = duck_rows(con, reference_sql("audit_summary"))
     assert_same_rows(actual, expected)
     assert actual, "the test tables hold known integrity problems"
