@@ -59,13 +59,15 @@ def run_reports(
         stage_snapshot(tables, stage_folder)
         tables = read_parquet_tables(spark, stage_folder, layout="{folder}/{table}")
 
-    audit = integrity_audit(tables)
-    if strict and not audit.isEmpty():
-        raise IntegrityError(
-            "the integrity audit found rows the reports cannot handle strictly; "
-            "run integrity_audit for the list"
+    # The summary (a few rows per table and problem) is computed once and checkpointed; the
+    # strict check reads it, and it is written only when the run may go on.
+    summary = audit_summary(integrity_audit(tables)).checkpoint(eager=True)
+    if strict and not summary.isEmpty():
+        found = ", ".join(
+            f"{r.source_table}/{r.problem}: {r['count']}" for r in summary.collect()
         )
-    audit_summary(audit).write.mode("overwrite").parquet(f"{out}/audit_summary")
+        raise IntegrityError(f"the integrity audit found rows a strict run refuses ({found})")
+    summary.write.mode("overwrite").parquet(f"{out}/audit_summary")
 
     built = {
         "subscription_counts": subscription_counts(tables),

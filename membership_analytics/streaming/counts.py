@@ -145,7 +145,14 @@ def lapsed_counts_stream(
     lapsed = lapsed_statuses(streamed).select(
         "member_id", year_number(F.col("updated_at")).alias("lapsed_year")
     )
-    titles = current_titles(tables).groupBy("member_id", "title").agg(F.count(F.lit(1)).alias("m"))
+    # The static side is counted once and checkpointed to the shared folder, so micro-batches
+    # join a small materialized table instead of re-reading every current grant each time.
+    titles = (
+        current_titles(tables)
+        .groupBy("member_id", "title")
+        .agg(F.count(F.lit(1)).alias("m"))
+        .checkpoint(eager=True)
+    )
     counts = (
         lapsed.join(titles, "member_id")
         .groupBy("lapsed_year", "title")
