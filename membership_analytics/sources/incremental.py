@@ -7,9 +7,11 @@ one Parquet partition per block, NULL ids in their own block). A refresh
 1. finds the source rows created or updated after the newest timestamp already staged and no
    later than now (plain comparisons that Parquet and JDBC sources evaluate at the source;
    placeholder stamps in the future are not changes);
-2. collects the blocks those rows fall in (a bounded list: at most one entry per block);
-3. re-reads the source rows of just those blocks, as member-id range predicates that also reach
-   the source, and replaces those partitions with dynamic partition overwrite.
+2. lists the blocks those rows fall in; up to ``max_listed_blocks`` of them become member-id range
+   predicates that also reach the source, beyond that the source is semi-joined with the
+   changed blocks instead (nothing unbounded is gathered on the driver);
+3. re-reads the source rows of just those blocks and replaces those partitions with dynamic
+   partition overwrite.
 
 Blocks without a change are not read or written. A change that moves neither timestamp, a row
 created with zero or future dates, or a row stamped in the same second as the newest staged
@@ -79,7 +81,12 @@ def high_water_mark(staged: DataFrame):
 
 
 def refresh_staged_statuses(
-    spark: SparkSession, source: DataFrame, staged: str, *, block_size: int = 10_000
+    spark: SparkSession,
+    source: DataFrame,
+    staged: str,
+    *,
+    block_size: int = 10_000,
+    max_listed_blocks: int = 256,
 ) -> DataFrame:
     """Bring the staged copy at ``staged`` up to date with ``source`` (the live ms_m_status).
 
@@ -97,15 +104,22 @@ def refresh_staged_statuses(
             return (F.col(stamp) > mark) & (F.col(stamp) <= now)
 
         changed = source.filter(recent("updated_at") | recent("created_at"))
-        blocks = [
-            r.block
-            for r in changed.select(_block(F.col("member_id"), block_size).alias("block"))
-            .distinct()
-            .collect()
-        ]
-        if not blocks:
+        changed_blocks = changed.select(
+            _block(F.col("member_id"), block_size).alias("block")
+        ).distinct()
+        listed = [r.block for r in changed_blocks.limit(max_listed_blocks + 1).collect()]
+        if not listed:
             return spark.createDataFrame([], "block bigint, rows bigint")
-        fresh = source.filter(_in_blocks(blocks, block_size))
+        if len(listed) <= max_listed_blocks:
+            # Few blocks: range predicates that the source evaluates itself.
+            fresh = source.filter(_in_blocks(listed, block_size))
+        else:
+            # Many blocks: a distributed semi-join, never a huge predicate or driver-side list.
+            fresh = source.join(
+                changed_blocks,
+                _block(source["member_id"], block_size).eqNullSafe(changed_blocks["block"]),
+                "left_semi",
+            )
     rows = fresh.withColumn("block", _block(F.col("member_id"), block_size))
     rows = rows.checkpoint(eager=True)
     _write(rows, staged)

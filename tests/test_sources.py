@@ -64,8 +64,10 @@ def test_incremental_refresh_brings_staged_copy_level_with_source(spark, tables_
     cutoff = "2022-06-01 00:00:00"
     later = (F.col("updated_at") >= cutoff) | (F.col("created_at") >= cutoff)
     stage_statuses(source.filter(~F.coalesce(later, F.lit(False))), scratch, block_size=500)
-    refreshed = refresh_staged_statuses(spark, source, scratch, block_size=500).collect()
-    assert refreshed, "rows after the cutoff must touch some blocks"
+    refreshed = refresh_staged_statuses(
+        spark, source, scratch, block_size=500, max_listed_blocks=4
+    ).collect()
+    assert len(refreshed) > 4, "rows after the cutoff must touch many blocks (semi-join path)"
     assert Counter(spark_rows(read_staged_statuses(spark, scratch))) == Counter(spark_rows(source))
 
     # Nothing new: nothing is rewritten.
