@@ -20,8 +20,14 @@ from membership_analytics.streaming import counts as stream_counts
 from membership_analytics.streaming import upsert
 
 
+# Layout version of the state each writing job keeps (stream checkpoints, the history table).
+# Bump it when a job's state or output shape changes, so a rerun starts fresh instead of
+# resuming from state it can no longer read.
+STATE_VERSION = "v1"
+
+
 def _work(spark: SparkSession, folder: str, job: str) -> str:
-    return shared_folder(spark, "membership_analytics", job, source_tag(folder))
+    return shared_folder(spark, "membership_analytics", job, STATE_VERSION, source_tag(folder))
 
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
