@@ -1,5 +1,6 @@
-"""Reference SQL: for each query whose result plain SQL can state, a DuckDB-dialect statement over
-the seven tables (registered as views under their own names) that returns the same rows.
+"""SQL statements of the queries: for each query whose result plain SQL can state, a DuckDB-dialect
+statement over the seven tables (registered as views under their own names) that returns the
+same rows.
 
 The statements live as ``.sql`` files next to the module that implements the query. They are a
 second, independent statement of what each report means and are used to check the Spark
@@ -49,7 +50,7 @@ DERIVED = {
 
 
 def names() -> list[str]:
-    """Names of the queries with reference SQL."""
+    """Names of the queries that have a SQL statement."""
     return [*_LOCATIONS, *DERIVED]
 
 
@@ -58,8 +59,8 @@ def _read(package: str, name: str) -> str:
     return path.read_text(encoding="utf-8")
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement for query ``name``, reading the seven tables only."""
+def statement(name: str) -> str:
+    """The SQL statement of query ``name``, reading the seven tables only."""
     if name in _LOCATIONS:
         return _read(_LOCATIONS[name], name)
     package, bases = DERIVED[name]

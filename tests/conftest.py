@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test-data folders and DuckDB views of the tables."""
 
 from __future__ import annotations
 

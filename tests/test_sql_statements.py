@@ -1,4 +1,4 @@
-"""Each operator returns the same rows as its reference SQL run by DuckDB over the same tables,
+"""Each operator returns the same rows as its SQL statement run by DuckDB over the same tables,
 on the small scale tables and on the copy full of nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ import pytest
 
 from membership_analytics import operators as ops
 from membership_analytics.operators import export
-from membership_analytics.reference_sql import reference_sql
+from membership_analytics.sql_statements import statement
 from membership_analytics.sources import table_row_counts
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_connection
@@ -59,11 +59,11 @@ def dataset(request, spark):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, dataset):
+def test_matches_sql_statement(name, dataset):
     tables, con = dataset
     build, ordered = CASES[name]
     actual = spark_rows(build(tables))
-    expected = duck_rows(con, reference_sql(name))
+    expected = duck_rows(con, statement(name))
     assert_same_rows(actual, expected)
     if ordered:
         width = PARTIAL_ORDER.get(name)
@@ -73,9 +73,9 @@ def test_matches_reference_sql(name, dataset):
             assert actual == expected
 
 
-def test_audit_summary_matches_reference_sql(dataset):
+def test_audit_summary_matches_sql_statement(dataset):
     tables, con = dataset
     actual = spark_rows(ops.audit_summary(ops.integrity_audit(tables)))
-    expected = duck_rows(con, reference_sql("audit_summary"))
+    expected = duck_rows(con, statement("audit_summary"))
     assert_same_rows(actual, expected)
     assert actual, "the test tables hold known integrity problems"

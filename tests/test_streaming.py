@@ -80,8 +80,8 @@ def test_member_histories_upsert_matches_batch_histories(spark, tables_sf0001, s
     table, ck = f"{scratch}/table", f"{scratch}/ck"
     _land(spark, statuses[: len(statuses) // 2], "ms_m_status", status_landing, 2)
     _land(spark, grants[: len(grants) // 2], "ms_m_title", title_landing, 1)
-    for round_ in range(2):
-        if round_:
+    for landing in ("first", "second"):
+        if landing == "second":
             _land(spark, statuses[len(statuses) // 2 :], "ms_m_status", status_landing, 2)
             _land(spark, grants[len(grants) // 2 :], "ms_m_title", title_landing, 2)
         upsert.member_histories_upsert(
