@@ -18,12 +18,14 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def usable_date(text: Column) -> Column:
     """The parsed date of ``text`` when it is exactly a valid ``yyyy-MM-dd`` date, else NULL.
 
-    The pattern pins the shape (four, two and two digits); the cast then rejects impossible
+    The length and pattern pin the shape (four, two and two digits, nothing before or after, not
+    even a line break, which a cast would trim away); the cast then rejects impossible
     calendar dates such as ``2019-02-30`` or ``2019-00-00``. Casting a text of that fixed shape
     gives the same result as parsing it with a ``yyyy-MM-dd`` formatter, at a fraction of the
     cost per row.
     """
-    return F.when(text.rlike(DATE_TEXT_PATTERN), text.try_cast("date"))
+    exact_shape = (F.length(text) == 10) & text.rlike(DATE_TEXT_PATTERN)
+    return F.when(exact_shape, text.try_cast("date"))
 
 
 def day_text(timestamp_text: Column) -> Column:

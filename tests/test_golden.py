@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from membership_analytics import operators as ops
 from membership_analytics.operators import export
@@ -116,3 +117,16 @@ def test_empty_report_document_is_null_rows(spark):
     titles = json.loads(export.titles_by_year_json(empty, as_of_year=AS_OF_YEAR).first().json)
     assert titles == {str(AS_OF_YEAR): [{t: 0} for t in ops.REPORTED_TITLES]}
     assert spark_rows(ops.oldest_title_year(empty, as_of_year=AS_OF_YEAR)) == [(AS_OF_YEAR,)]
+
+
+def test_usable_dates_are_exact(spark):
+    from membership_analytics.functions import usable_date
+
+    texts = [
+        "2019-02-28", "2020-02-29", "2019-02-29", "2019-13-01", "2019-00-10", "0000-00-00",
+        "2019-1-5", "2011-05-02 00:00:00", "2019-01-01\n", " 2019-01-01", "2019-01-01 ", None,
+        "2099-01-01", "２０１９-01-01",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.d for r in df.select("t", usable_date(F.col("t")).alias("d")).collect()}
+    assert {t for t, d in got.items() if d is not None} == {"2019-02-28", "2020-02-29", "2099-01-01"}
