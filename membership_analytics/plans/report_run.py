@@ -13,6 +13,7 @@ the run before anything is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -75,8 +76,14 @@ def run_reports(
         "titles_by_year": titles_by_year(tables, as_of_year=as_of_year),
         "lapsed_counts": lapsed_counts(tables),
     }
-    for name, report in built.items():
+    # The four reports are independent: submit them as concurrent jobs so that their stages
+    # share the cluster instead of queuing one report behind another.
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, report = item
         report.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        list(pool.map(write, built.items()))
     written = {name: spark.read.parquet(f"{out}/reports/{name}") for name in REPORTS}
 
     documents = [
