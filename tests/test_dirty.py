@@ -1,4 +1,5 @@
-"""One change to the golden tables per case: how each bad row is handled and audited."""
+"""One change to the golden tables per case (every added row is made up for the test): how each
+bad row is handled and audited."""
 
 from __future__ import annotations
 

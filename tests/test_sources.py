@@ -103,3 +103,15 @@ def test_jdbc_round_trip_with_partitioned_reads(spark, tables_sf0001):
         ]
         assert Counter(spark_rows(copy)) == Counter(spark_rows(original))
     assert spark_rows(ops.lapsed_counts(loaded)) == spark_rows(ops.lapsed_counts(tables_sf0001))
+
+    # Date columns selected through a SQL expression, as a MySQL source reads zero dates as text.
+    as_text = read_jdbc_tables(
+        spark,
+        url,
+        properties=read_props,
+        partitions=2,
+        quote='"',
+        text_expression="CAST({column} AS VARCHAR(64))",
+    )
+    assert Counter(spark_rows(as_text.ms_m_title)) == Counter(spark_rows(tables_sf0001.ms_m_title))
+    assert Counter(spark_rows(as_text.ms_m_status)) == Counter(spark_rows(tables_sf0001.ms_m_status))
