@@ -93,9 +93,12 @@ def titles_document(grid: DataFrame, titles: Sequence[str] = REPORTED_TITLES) ->
 def rows_json(tables: MembershipTables) -> DataFrame:
     """Three rows (report, json): both subscription reports and the lapse report."""
     docs = [
-        ("subscription_counts", subscription_document(subscription_counts(tables))),
-        ("active_subscription_counts", subscription_document(active_subscription_counts(tables))),
-        ("lapsed_counts", lapsed_document(lapsed_counts(tables))),
+        ("subscription_counts", subscription_document(subscription_counts(tables, ordered=False))),
+        (
+            "active_subscription_counts",
+            subscription_document(active_subscription_counts(tables, ordered=False)),
+        ),
+        ("lapsed_counts", lapsed_document(lapsed_counts(tables, ordered=False))),
     ]
     return reduce(
         DataFrame.unionByName,
@@ -105,7 +108,7 @@ def rows_json(tables: MembershipTables) -> DataFrame:
 
 def titles_by_year_json(tables: MembershipTables, *, as_of_year: int | None = None) -> DataFrame:
     """One row (json): the titles-by-year report as a year-keyed document."""
-    return titles_document(titles_by_year(tables, as_of_year=as_of_year))
+    return titles_document(titles_by_year(tables, as_of_year=as_of_year, ordered=False))
 
 
 def member_documents(histories: DataFrame) -> DataFrame:

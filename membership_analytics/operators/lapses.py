@@ -134,6 +134,7 @@ def lapsed_counts(
     excluded_comment: str = EXCLUDED_COMMENT,
     excluded_title: str = EXCLUDED_TITLE,
     collation: str = BINARY,
+    ordered: bool = True,
 ) -> DataFrame:
     """Lapsed (status, title) pairs per lapse year and title name.
 
@@ -163,10 +164,10 @@ def lapsed_counts(
         grouped = named.groupBy(
             F.col("lapse").alias("lapsed_year"), comparison_key(F.col("title"), collation)
         ).agg(F.min("title").alias("title"), F.sum("n").cast("long").alias("count"))
-    return (
-        grouped.select(F.col("lapsed_year").cast("int"), "title", "count")
-        .orderBy(F.asc_nulls_first("lapsed_year"), F.asc_nulls_first("title"))
-    )
+    report = grouped.select(F.col("lapsed_year").cast("int"), "title", "count")
+    if not ordered:
+        return report
+    return report.orderBy(F.asc_nulls_first("lapsed_year"), F.asc_nulls_first("title"))
 
 
 def lapsed_counts_ci(tables: MembershipTables, **params) -> DataFrame:

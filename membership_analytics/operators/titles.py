@@ -73,6 +73,7 @@ def titles_by_year(
     *,
     titles: Sequence[str] = REPORTED_TITLES,
     as_of_year: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Grants per (year, listed title) from the first grant year to ``as_of_year``, zeros included.
 
@@ -86,14 +87,13 @@ def titles_by_year(
         .select(F.explode(F.sequence("year", "as_of_year")).alias("year"))
         .select("year", F.posexplode(F.array(*[F.lit(t) for t in titles])).alias("pos", "title"))
     )
-    return (
-        grid.join(counts, ["year", "title"], "left")
-        .orderBy("year", "pos")
-        .select(
-            F.col("year").cast("int"),
-            "title",
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        )
+    cells = grid.join(counts, ["year", "title"], "left")
+    if ordered:
+        cells = cells.orderBy("year", "pos")
+    return cells.select(
+        F.col("year").cast("int"),
+        "title",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
 
@@ -104,5 +104,5 @@ def titles_by_year_wide(
     as_of_year: int | None = None,
 ) -> DataFrame:
     """The same report with one row per year and one column per listed title."""
-    long = titles_by_year(tables, titles=titles, as_of_year=as_of_year)
+    long = titles_by_year(tables, titles=titles, as_of_year=as_of_year, ordered=False)
     return long.groupBy("year").pivot("title", list(titles)).agg(F.sum("count")).orderBy("year")
