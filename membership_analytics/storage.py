@@ -13,6 +13,13 @@ from pyspark.sql import types as T
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """``spark.checkpoint.dir`` joined with ``parts``; fails when the session names no such folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        # A folder named through SparkContext.setCheckpointDir only (it adds a per-application
+        # subfolder, which serves as well).
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:  # no SparkContext behind a remote session
+            base = None
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach "
