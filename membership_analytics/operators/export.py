@@ -26,7 +26,9 @@ from membership_analytics.sources.tables import MembershipTables
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def rows_document(report: DataFrame, fields: Sequence[tuple[str, str]], order: Sequence[Column]) -> DataFrame:
+def rows_document(
+    report: DataFrame, fields: Sequence[tuple[str, str]], order: Sequence[Column]
+) -> DataFrame:
     """One row, column ``json``: ``{"Rows": [...]}`` of ``report`` sorted by ``order``.
 
     ``fields`` maps each JSON key to a report column. ``order`` holds sort keys (ascending,

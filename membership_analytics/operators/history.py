@@ -139,7 +139,9 @@ def member_histories(tables: MembershipTables) -> DataFrame:
     status_history is ordered by created_at (text), then id; title_history by date, then id. A
     member without rows gets empty arrays. Columns: id, status_history, title_history.
     """
-    statuses = _nested(status_history(tables, ordered=False), ["created_at", "id"], "status_history")
+    statuses = _nested(
+        status_history(tables, ordered=False), ["created_at", "id"], "status_history"
+    )
     titles = _nested(title_history(tables, ordered=False), ["date", "id"], "title_history")
     empty = F.array().cast(EVENT_ARRAY)
     return (

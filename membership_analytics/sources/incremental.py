@@ -52,7 +52,9 @@ def _write(rows: DataFrame, staged: str) -> None:
 def _in_blocks(blocks: list, block_size: int) -> Column:
     member = F.col("member_id")
     conditions = [
-        member.isNull() if b is None else (member >= b * block_size) & (member < (b + 1) * block_size)
+        member.isNull()
+        if b is None
+        else (member >= b * block_size) & (member < (b + 1) * block_size)
         for b in blocks
     ]
     return reduce(lambda a, b: a | b, conditions)
@@ -60,7 +62,9 @@ def _in_blocks(blocks: list, block_size: int) -> Column:
 
 def stage_statuses(source: DataFrame, staged: str, *, block_size: int = 10_000) -> DataFrame:
     """Copy ``source`` in full to ``staged``, replacing any earlier copy; return (block, rows)."""
-    rows = conform(source, "ms_m_status").withColumn("block", _block(F.col("member_id"), block_size))
+    rows = conform(source, "ms_m_status").withColumn(
+        "block", _block(F.col("member_id"), block_size)
+    )
     rows.write.mode("overwrite").partitionBy("block").parquet(staged)
     written = source.sparkSession.read.schema(STAGED_SCHEMA).parquet(staged)
     return written.groupBy("block").agg(F.count(F.lit(1)).cast("long").alias("rows"))

@@ -1,5 +1,5 @@
-"""Where jobs keep what they write when the caller names no folder: under the shared folder the
-cluster names in ``spark.checkpoint.dir``, reachable by every executor."""
+"""Where jobs keep what they write when the caller names no folder: under the shared folder
+the cluster names in ``spark.checkpoint.dir``, reachable by every executor."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
-    """``spark.checkpoint.dir`` joined with ``parts``; fails when the session names no such folder."""
+    """``spark.checkpoint.dir`` joined with ``parts``; fails if the session names no such folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         # A folder named through SparkContext.setCheckpointDir only (it adds a per-application
@@ -29,12 +29,12 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def source_tag(*sources: str) -> str:
-    """A short stable tag naming the input, so state kept for one source is never reused for another."""
+    """A short stable tag naming the input, so state kept for one input never serves another."""
     return hashlib.sha1("\n".join(sources).encode("utf-8")).hexdigest()[:12]
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame of ``schema`` when nothing was written yet."""
+    """The Parquet table at ``path``, or an empty frame of ``schema`` if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:

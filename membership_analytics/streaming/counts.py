@@ -185,7 +185,9 @@ def title_year_counts_stream(
     """
     known = tables.members.select(F.col("id").alias("member_id"))
     dated = (
-        grants.select("member_id", "ms_title_id", F.year(usable_date(F.col("granted_on"))).alias("year"))
+        grants.select(
+            "member_id", "ms_title_id", F.year(usable_date(F.col("granted_on"))).alias("year")
+        )
         .filter(F.col("year").isNotNull())
         .join(known, "member_id", "left_semi")
     )

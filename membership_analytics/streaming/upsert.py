@@ -29,12 +29,19 @@ from membership_analytics.schemas import EVENT
 from membership_analytics.sources.tables import MembershipTables
 from membership_analytics.storage import read_parquet_or_empty
 
-STATUS_ENTRY = T.StructType(
-    [T.StructField("k0", T.StringType()), T.StructField("k1", T.LongType()), T.StructField("event", EVENT)]
-)
-TITLE_ENTRY = T.StructType(
-    [T.StructField("k0", T.DateType()), T.StructField("k1", T.LongType()), T.StructField("event", EVENT)]
-)
+def _entry(sort_key: T.DataType) -> T.StructType:
+    """A stored history entry: its sort keys (time, then id) in front of the event."""
+    return T.StructType(
+        [
+            T.StructField("k0", sort_key),
+            T.StructField("k1", T.LongType()),
+            T.StructField("event", EVENT),
+        ]
+    )
+
+
+STATUS_ENTRY = _entry(T.StringType())
+TITLE_ENTRY = _entry(T.DateType())
 TABLE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -53,7 +60,8 @@ def bucket_of(member_id: Column, buckets: int) -> Column:
 def history_events(statuses: DataFrame, grants: DataFrame) -> DataFrame:
     """Both history streams (or tables) as one frame of dated events.
 
-    Columns: member_id, kind ('status' or 'title'), sort_text (created_at for statuses), date, ref_id.
+    Columns: member_id, kind ('status' or 'title'), sort_text (created_at for statuses), date,
+    ref_id.
     """
     status_rows = statuses.select(
         "member_id",
@@ -77,19 +85,23 @@ def _entries(events: DataFrame, tables: MembershipTables) -> DataFrame:
     known = tables.members.select(F.col("id").alias("member_id"))
     names = tables.ms_status.select(
         F.lit("status").alias("kind"), F.col("id").alias("ref_id"), "name"
-    ).unionByName(tables.ms_title.select(F.lit("title").alias("kind"), F.col("id").alias("ref_id"), "name"))
+    ).unionByName(
+        tables.ms_title.select(F.lit("title").alias("kind"), F.col("id").alias("ref_id"), "name")
+    )
     named = events.join(known, "member_id", "left_semi").join(names, ["kind", "ref_id"], "left")
     event = F.struct(
         F.col("date"), F.year("date").alias("year"), F.col("ref_id").alias("id"), F.col("name")
     )
     is_status = F.col("kind") == "status"
+
+    def entry(sort_key: str):
+        return F.struct(
+            F.col(sort_key).alias("k0"), F.col("ref_id").alias("k1"), event.alias("event")
+        )
+
     return named.groupBy("member_id").agg(
-        F.array_sort(
-            F.collect_list(F.when(is_status, F.struct(F.col("sort_text").alias("k0"), F.col("ref_id").alias("k1"), event.alias("event"))))
-        ).alias("new_status"),
-        F.array_sort(
-            F.collect_list(F.when(~is_status, F.struct(F.col("date").alias("k0"), F.col("ref_id").alias("k1"), event.alias("event"))))
-        ).alias("new_title"),
+        F.array_sort(F.collect_list(F.when(is_status, entry("sort_text")))).alias("new_status"),
+        F.array_sort(F.collect_list(F.when(~is_status, entry("date")))).alias("new_title"),
     )
 
 
@@ -171,7 +183,9 @@ def member_histories_upsert(
         history_events(statuses, grants)
         .writeStream.queryName("member_histories_upsert")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, tables, table, buckets=buckets))
+        .foreachBatch(
+            lambda batch, batch_id: merge_batch(batch, batch_id, tables, table, buckets=buckets)
+        )
     )
     writer = (
         writer.trigger(availableNow=True)
