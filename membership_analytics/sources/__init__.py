@@ -3,6 +3,7 @@
 from membership_analytics.sources.tables import (
     MembershipTables,
     SchemaMismatch,
+    broadcast_small_lookups,
     conform,
     conform_tables,
     load_tables,
@@ -13,6 +14,7 @@ from membership_analytics.sources.tables import (
 __all__ = [
     "MembershipTables",
     "SchemaMismatch",
+    "broadcast_small_lookups",
     "conform",
     "conform_tables",
     "load_tables",

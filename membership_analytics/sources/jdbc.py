@@ -17,7 +17,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from membership_analytics.schemas import TABLE_SCHEMAS
-from membership_analytics.sources.tables import MembershipTables, conform_tables
+from membership_analytics.sources.tables import (
+    MembershipTables,
+    broadcast_small_lookups,
+    conform_tables,
+)
 
 # Column each large table is split on, and the tables read whole.
 RANGE_COLUMNS = {
@@ -85,8 +89,13 @@ def read_jdbc_tables(
     partitions: int = 1,
     quote: str = "",
     text_expression: str | None = None,
+    broadcast_lookups: bool = True,
 ) -> MembershipTables:
-    """Read all seven tables and conform them to their declared types."""
+    """Read all seven tables and conform them to their declared types.
+
+    The database reports no table sizes to Spark, so by default the lookups are counted once
+    and marked for broadcast when small (see ``broadcast_small_lookups``).
+    """
     frames = {
         t: read_jdbc_table(
             spark,
@@ -99,4 +108,5 @@ def read_jdbc_tables(
         )
         for t in TABLE_SCHEMAS
     }
-    return conform_tables(frames)
+    tables = conform_tables(frames)
+    return broadcast_small_lookups(tables) if broadcast_lookups else tables

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,6 +112,38 @@ def read_parquet_tables(
     return conform_tables(frames)
 
 
+LOOKUP_TABLES = ("fn_subscription", "ms_status", "ms_title")
+MAX_BROADCAST_LOOKUP_ROWS = 100_000
+
+
+def broadcast_small_lookups(
+    tables: MembershipTables, *, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS
+) -> MembershipTables:
+    """Mark each lookup table for broadcast joins once it is counted and found small.
+
+    Parquet sources carry file sizes that let Spark broadcast the lookups on its own; a JDBC
+    source has no size statistics, so without this every lookup join would shuffle all fact
+    rows by their (heavily skewed) type key. The three lookups are counted in one small job, and
+    only those within ``max_rows`` get the broadcast hint; a larger one is left to the planner.
+    """
+    counted = reduce(
+        DataFrame.unionByName,
+        [
+            getattr(tables, name).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("table"), "rows"
+            )
+            for name in LOOKUP_TABLES
+        ],
+    )
+    sizes = {r.table: r.rows for r in counted.collect()}
+    hinted = {
+        name: F.broadcast(getattr(tables, name))
+        for name in LOOKUP_TABLES
+        if sizes[name] <= max_rows
+    }
+    return replace(tables, **hinted)
+
+
 def table_row_counts(tables: MembershipTables) -> DataFrame:
     """One row per table: its name and the number of rows read. All seven counts run as one job."""
     parts = [

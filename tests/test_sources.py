@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import uuid
 from decimal import Decimal
 from collections import Counter
@@ -103,6 +105,19 @@ def test_jdbc_round_trip_with_partitioned_reads(spark, tables_sf0001):
         ]
         assert Counter(spark_rows(copy)) == Counter(spark_rows(original))
     assert spark_rows(ops.lapsed_counts(loaded)) == spark_rows(ops.lapsed_counts(tables_sf0001))
+    # Without size statistics the lookups are still broadcast, as they were counted small.
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        ops.subscription_counts(loaded).explain()
+    assert "BroadcastHashJoin" in plan.getvalue()
+    assert "SortMergeJoin" not in plan.getvalue()
+    unhinted = read_jdbc_tables(
+        spark, url, properties=read_props, partitions=3, quote='"', broadcast_lookups=False
+    )
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        ops.subscription_counts(unhinted).explain()
+    assert "SortMergeJoin" in plan.getvalue()
 
     # Date columns selected through a SQL expression, as a MySQL source reads zero dates as text.
     as_text = read_jdbc_tables(
