@@ -44,3 +44,19 @@ def test_member_histories_export_replaces_folder(spark, tables_sf0001, scratch):
     assert set(doc) == {"ID", "StatusHistory", "TitleHistory"} and doc["ID"] == rows[0].id
     for event in doc["StatusHistory"]:
         assert set(event) == {"Date", "Year", "ID", "Name"} and len(event["Date"]) == 10
+
+
+def test_run_from_a_staged_copy_gives_the_same_documents(spark, scratch):
+    tables = build_tables(spark)
+    direct = {
+        r.report: json.loads(r.document)
+        for r in run_reports(tables, f"{scratch}/direct", as_of_year=AS_OF_YEAR).collect()
+    }
+    staged = {
+        r.report: json.loads(r.document)
+        for r in run_reports(
+            tables, f"{scratch}/staged", as_of_year=AS_OF_YEAR, stage_folder=f"{scratch}/copy"
+        ).collect()
+    }
+    assert staged == direct
+    assert spark.read.parquet(f"{scratch}/copy/ms_m_status").count() == len(GOLDEN_ROWS["ms_m_status"])
