@@ -60,6 +60,7 @@ def run_reports(
         stage_snapshot(tables, stage_folder)
         tables = read_parquet_tables(spark, stage_folder, layout="{folder}/{table}")
 
+    tables.prefetch()
     # The summary (a few rows per table and problem) is computed once and checkpointed; the
     # strict check reads it, and it is written only when the run may go on.
     summary = audit_summary(integrity_audit(tables)).checkpoint(eager=True)

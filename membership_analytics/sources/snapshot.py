@@ -19,6 +19,7 @@ from membership_analytics.sources.tables import MembershipTables
 def stage_snapshot(tables: MembershipTables, folder: str) -> DataFrame:
     """Copy every table to ``folder/<table>``; return (table, rows) counted on the written copy."""
     spark = tables.spark
+    tables.prefetch()
     root = folder.rstrip("/")
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{root}/{name}")

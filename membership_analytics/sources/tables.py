@@ -8,9 +8,9 @@ without dropping, merging or deduplicating a single row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,24 +26,69 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds one that cannot be cast to its type."""
 
 
-@dataclass(frozen=True)
 class MembershipTables:
-    """The seven membership tables, typed as declared in ``membership_analytics.schemas``."""
+    """The seven membership tables, typed as declared in ``membership_analytics.schemas``.
 
-    members: DataFrame
-    fn_subscription: DataFrame
-    fn_m_subscription: DataFrame
-    ms_status: DataFrame
-    ms_m_status: DataFrame
-    ms_title: DataFrame
-    ms_m_title: DataFrame
+    Each table is given either as a DataFrame or as a function that reads it. A table that is
+    read by a function is read the first time an operator uses it and kept from then on: a job
+    that needs two tables never lists the files of the other five, and every report computed
+    from one bundle reads the same listing of each table's files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession | None = None,
+        **tables: DataFrame | Callable[[], DataFrame],
+    ) -> None:
+        missing = [t for t in TABLE_NAMES if t not in tables]
+        unknown = [t for t in tables if t not in TABLE_NAMES]
+        if missing or unknown:
+            raise SchemaMismatch(f"tables missing: {missing}, unknown: {unknown}")
+        self._sources = dict(tables)
+        self._read: dict[str, DataFrame] = {
+            t: v for t, v in tables.items() if isinstance(v, DataFrame)
+        }
+        self._lock = threading.Lock()
+        self._spark = spark
+
+    def table(self, name: str) -> DataFrame:
+        """The table ``name``, read on first use."""
+        if name not in self._read:
+            with self._lock:
+                if name not in self._read:
+                    self._read[name] = self._sources[name]()
+        return self._read[name]
+
+    def prefetch(self, *names: str) -> MembershipTables:
+        """Read the named tables (all seven by default) at once, for jobs that need them all."""
+        wanted = [n for n in (names or TABLE_NAMES) if n not in self._read]
+        if wanted:
+            with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+                list(pool.map(self.table, wanted))
+        return self
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in TABLE_NAMES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.table(name)) for name in TABLE_NAMES]
+
+    def replace(self, **tables: DataFrame | Callable[[], DataFrame]) -> MembershipTables:
+        """A bundle with some tables swapped; the others keep their (possibly unread) source."""
+        sources = {t: self._read.get(t, self._sources[t]) for t in TABLE_NAMES}
+        return MembershipTables(self._spark, **{**sources, **tables})
 
     @property
     def spark(self) -> SparkSession:
-        return self.members.sparkSession
+        if self._spark is not None:
+            return self._spark
+        return self.table("members").sparkSession
+
+    def __repr__(self) -> str:
+        state = ", ".join(f"{t}={'read' if t in self._read else 'unread'}" for t in TABLE_NAMES)
+        return f"MembershipTables({state})"
 
 
 def _cast_to_declared(column: str, source: T.DataType, target: T.DataType, table: str) -> Column:
@@ -97,19 +142,27 @@ def conform_tables(frames: Mapping[str, DataFrame]) -> MembershipTables:
     return MembershipTables(**{t: conform(frames[t], t) for t in TABLE_NAMES})
 
 
+def _parquet_reader(spark: SparkSession, path: str, table: str) -> Callable[[], DataFrame]:
+    return lambda: conform(spark.read.parquet(path), table)
+
+
 def read_parquet_tables(
     spark: SparkSession, folder: str, *, layout: str = "{folder}/{table}.parquet"
 ) -> MembershipTables:
-    """Read each table from Parquet at ``layout`` (a file or a folder of files per table).
+    """The tables stored as Parquet at ``layout`` (a file or a folder of files per table).
 
-    Each table's files are listed once, here; every report computed from the returned bundle
-    therefore reads the same files even if more land in the folder meanwhile.
+    A table's files are listed and its stored schema is checked against the declared one (a
+    missing or uncastable column raises ``SchemaMismatch``) when a job first uses it; tables a
+    job does not use are never listed.
     """
-    paths = [layout.format(folder=folder.rstrip("/"), table=t) for t in TABLE_NAMES]
-    # Each read infers the stored schema from file footers (a small job); the seven run at once.
-    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
-        frames = dict(zip(TABLE_NAMES, pool.map(spark.read.parquet, paths)))
-    return conform_tables(frames)
+    root = folder.rstrip("/")
+    return MembershipTables(
+        spark,
+        **{
+            t: _parquet_reader(spark, layout.format(folder=root, table=t), t)
+            for t in TABLE_NAMES
+        },
+    )
 
 
 LOOKUP_TABLES = ("fn_subscription", "ms_status", "ms_title")
@@ -141,11 +194,12 @@ def broadcast_small_lookups(
         for name in LOOKUP_TABLES
         if sizes[name] <= max_rows
     }
-    return replace(tables, **hinted)
+    return tables.replace(**hinted)
 
 
 def table_row_counts(tables: MembershipTables) -> DataFrame:
     """One row per table: its name and the number of rows read. All seven counts run as one job."""
+    tables.prefetch()
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         for name, df in tables.items()

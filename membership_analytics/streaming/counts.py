@@ -12,7 +12,6 @@ dropped for arriving late: there is no watermark, and the state holds one entry
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,7 +140,7 @@ def lapsed_counts_stream(
     Arriving lapsed rows are joined with the members' current titles (static, counted per member
     and title); the state holds one count per (lapse year, title).
     """
-    streamed = replace(tables, ms_m_status=statuses)
+    streamed = tables.replace(ms_m_status=statuses)
     lapsed = lapsed_statuses(streamed).select(
         "member_id", year_number(F.col("updated_at")).alias("lapsed_year")
     )

@@ -130,3 +130,18 @@ def test_jdbc_round_trip_with_partitioned_reads(spark, tables_sf0001):
     )
     assert Counter(spark_rows(as_text.ms_m_title)) == Counter(spark_rows(tables_sf0001.ms_m_title))
     assert Counter(spark_rows(as_text.ms_m_status)) == Counter(spark_rows(tables_sf0001.ms_m_status))
+
+
+def test_tables_are_read_on_first_use(spark, sf0001):
+    tables = read_parquet_tables(spark, sf0001)
+    assert "unread" in repr(tables) and "fn_subscription=unread" in repr(tables)
+    ops.subscription_counts(tables)
+    assert "fn_m_subscription=read" in repr(tables) and "ms_m_status=unread" in repr(tables)
+    tables.prefetch()
+    assert "unread" not in repr(tables)
+
+
+def test_missing_table_files_fail_on_use(spark, scratch):
+    tables = read_parquet_tables(spark, scratch)
+    with pytest.raises(Exception):
+        tables.members.columns
