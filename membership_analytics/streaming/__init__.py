@@ -1,0 +1 @@
+"""Structured Streaming versions of the count reports and of the nested member histories."""
