@@ -16,6 +16,7 @@ from membership_analytics.operators.lapses import (
     lapsed_counts_ci,
     lapsed_members,
     lapsed_statuses,
+    lapses_by_title_held,
 )
 from membership_analytics.operators.subscriptions import (
     active_members,
@@ -47,6 +48,7 @@ __all__ = [
     "lapsed_counts_ci",
     "lapsed_members",
     "lapsed_statuses",
+    "lapses_by_title_held",
     "member_histories",
     "member_ids",
     "member_lookup",

@@ -8,10 +8,10 @@ member with very many rows from flooding one task and shuffles counts instead of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from membership_analytics.functions.dates import year_number, year_text
+from membership_analytics.functions.dates import day_text, usable_date, year_number, year_text
 from membership_analytics.functions.expand import expand_counts
 from membership_analytics.functions.text import BINARY, LCASE_RTRIM, comparison_key, text_differs
 from membership_analytics.sources.tables import MembershipTables
@@ -173,3 +173,116 @@ def lapsed_counts(
 def lapsed_counts_ci(tables: MembershipTables, **params) -> DataFrame:
     """``lapsed_counts`` with comments and names compared ignoring case and trailing spaces."""
     return lapsed_counts(tables, collation=LCASE_RTRIM, **params)
+
+
+def _month_number(date: Column) -> Column:
+    """Months counted from year 0, so that consecutive months differ by one."""
+    return F.year(date) * 12 + F.month(date)
+
+
+def lapses_by_title_held(
+    tables: MembershipTables,
+    *,
+    lapsed_status_id: int = LAPSED_STATUS_ID,
+    excluded_comment: str = EXCLUDED_COMMENT,
+) -> DataFrame:
+    """Lapse events per year and the title the member held when lapsing.
+
+    A lapse event is a status row of a known member with the lapsed status, a usable day and a
+    comment other than the initial import's (current or not: this is the history, not today's
+    state). The title held is that of the member's latest usable grant (latest date, then
+    highest title id) on or before the lapse day; NULL when there is none or it is unnamed.
+    Columns: year, title, count.
+
+    This is an as-of join done without sorting any member's whole history in one task: events
+    are first counted per (member, day); the latest grant before each month is carried in by a
+    window over per-member monthly summaries (a few hundred rows per member at most); the
+    latest grant earlier in the same month comes from a running maximum within each
+    (member, month) partition.
+    """
+    known = tables.members.select(F.col("id").alias("member_id"))
+    events = (
+        tables.ms_m_status.filter(
+            (F.col("ms_status_id") == lapsed_status_id)
+            & text_differs(F.col("comment"), excluded_comment)
+        )
+        .select("member_id", usable_date(day_text(F.col("created_at"))).alias("date"))
+        .filter(F.col("date").isNotNull())
+        .join(known, "member_id", "left_semi")
+        .groupBy("member_id", "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("month", _month_number(F.col("date")))
+    )
+    grants = (
+        tables.ms_m_title.select(
+            "member_id",
+            usable_date(F.col("granted_on")).alias("date"),
+            F.col("ms_title_id").alias("title_id"),
+        )
+        .filter(F.col("date").isNotNull())
+        .join(known, "member_id", "left_semi")
+        .withColumn("month", _month_number(F.col("date")))
+    )
+    grant = F.struct(F.col("date"), F.col("title_id"))
+
+    # Latest grant of every earlier month, per (member, month holding events).
+    timeline = (
+        grants.groupBy("member_id", "month")
+        .agg(F.max(grant).alias("last"), F.lit(False).alias("has_events"))
+        .unionByName(
+            events.select(
+                "member_id",
+                "month",
+                F.lit(None).cast("struct<date:date,title_id:bigint>").alias("last"),
+                F.lit(True).alias("has_events"),
+            ).distinct()
+        )
+    )
+    before = Window.partitionBy("member_id").orderBy("month").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = (
+        timeline.withColumn("carry", F.max("last").over(before))
+        .filter(F.col("has_events"))
+        .select("member_id", "month", "carry")
+    )
+
+    # Latest grant on or before each event day within its own month.
+    rows = events.select(
+        "member_id",
+        "month",
+        "date",
+        F.lit(1).alias("kind"),
+        F.lit(None).cast("long").alias("title_id"),
+        "n",
+    ).unionByName(
+        grants.select(
+            "member_id",
+            "month",
+            "date",
+            F.lit(0).alias("kind"),
+            "title_id",
+            F.lit(0).cast("long").alias("n"),
+        )
+    )
+    so_far = (
+        Window.partitionBy("member_id", "month")
+        .orderBy("date", "kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    within = (
+        rows.withColumn("latest", F.max(F.when(F.col("kind") == 0, grant)).over(so_far))
+        .filter(F.col("kind") == 1)
+        .select("member_id", "month", "date", "n", "latest")
+    )
+    held = within.join(carried, ["member_id", "month"], "left").select(
+        F.year("date").alias("year"),
+        F.coalesce(F.col("latest"), F.col("carry"))["title_id"].alias("title_id"),
+        "n",
+    )
+    names = tables.ms_title.select(F.col("id").alias("title_id"), F.col("name").alias("title"))
+    return (
+        held.join(names, "title_id", "left")
+        .groupBy(F.col("year").cast("int").alias("year"), "title")
+        .agg(F.sum("n").cast("long").alias("count"))
+    )

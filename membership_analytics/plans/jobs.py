@@ -82,6 +82,10 @@ def lapsed_counts_ci(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lapsed_counts_ci(read_parquet_tables(spark, folder))
 
 
+def lapses_by_title_held(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.lapses_by_title_held(read_parquet_tables(spark, folder))
+
+
 def clean_history_dates(spark: SparkSession, folder: str) -> DataFrame:
     return ops.clean_history_dates(read_parquet_tables(spark, folder))
 

@@ -39,6 +39,7 @@ _LOCATIONS = {
     "rows_json": "operators",
     "titles_by_year_json": "operators",
     "member_histories_export": "operators",
+    "lapses_by_title_held": "operators",
 }
 
 # Statements written over other queries' results, which are inlined as named subqueries.

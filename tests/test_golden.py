@@ -42,6 +42,13 @@ def test_lapsed_counts(golden):
     assert spark_rows(ops.lapsed_counts(golden)) == [(0, "Associate", 1), (2020, "Fellow", 2)]
 
 
+def test_lapses_by_title_held_at_the_time(golden):
+    assert_same_rows(
+        spark_rows(ops.lapses_by_title_held(golden)),
+        [(2018, None, 1), (2019, "Fellow", 1), (2019, "Admin Member", 1), (2019, None, 1)],
+    )
+
+
 def test_member_histories_lengths_and_order(golden):
     rows = {r.id: r for r in ops.member_histories(golden).collect()}
     lengths = {i: (len(r.status_history), len(r.title_history)) for i, r in rows.items()}

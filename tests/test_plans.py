@@ -22,6 +22,7 @@ BUILDERS = [
     ops.lapsed_counts,
     ops.lapsed_counts_ci,
     ops.lapsed_members,
+    ops.lapses_by_title_held,
     ops.status_history,
     ops.title_history,
     ops.member_histories,

@@ -54,6 +54,7 @@ def test_hot_member_holds_most_status_rows(skewed):
     [
         "lapsed_counts",
         "lapsed_counts_ci",
+        "lapses_by_title_held",
         "lapsed_members",
         "active_subscription_counts",
         "status_year_counts",

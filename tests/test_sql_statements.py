@@ -29,6 +29,7 @@ CASES = {
     "lapsed_members": (ops.lapsed_members, False),
     "lapsed_counts": (ops.lapsed_counts, True),
     "lapsed_counts_ci": (ops.lapsed_counts_ci, True),
+    "lapses_by_title_held": (ops.lapses_by_title_held, False),
     "member_ids": (ops.member_ids, False),
     "title_catalog": (ops.title_catalog, False),
     "clean_history_dates": (ops.clean_history_dates, False),
