@@ -57,6 +57,7 @@ def integrity_audit(
     excluded_title: str = EXCLUDED_TITLE,
 ) -> DataFrame:
     """One row per offending input row. Columns: source_table, member_id, problem."""
+    tables.prefetch()
     subscriptions = (
         _named(tables.fn_m_subscription, "fn_subscription_id", tables.fn_subscription)
         .filter(~F.col("has_name"))

@@ -94,6 +94,9 @@ def titles_document(grid: DataFrame, titles: Sequence[str] = REPORTED_TITLES) ->
 
 def rows_json(tables: MembershipTables) -> DataFrame:
     """Three rows (report, json): both subscription reports and the lapse report."""
+    tables.prefetch(
+        "fn_m_subscription", "fn_subscription", "ms_m_status", "ms_m_title", "ms_title"
+    )
     docs = [
         ("subscription_counts", subscription_document(subscription_counts(tables, ordered=False))),
         (

@@ -50,6 +50,7 @@ def status_history(tables: MembershipTables, *, ordered: bool = True) -> DataFra
     member_id, created_at (as text), then id; the sort is on all three, so range partitioning can
     split even one very busy member over several tasks.
     """
+    tables.prefetch("members", "ms_m_status", "ms_status")
     events = (
         tables.ms_m_status.select("member_id", "ms_status_id", "created_at")
         .withColumn("date", usable_date(day_text(F.col("created_at"))))
@@ -73,6 +74,7 @@ def title_history(tables: MembershipTables, *, ordered: bool = True) -> DataFram
 
     Columns: member_id, date, year, id, name; with ``ordered``, sorted by member_id, date, id.
     """
+    tables.prefetch("members", "ms_m_title", "ms_title")
     grants = (
         tables.ms_m_title.select("member_id", "ms_title_id", "granted_on")
         .withColumn("date", usable_date(F.col("granted_on")))
@@ -104,6 +106,7 @@ def member_lookup(tables: MembershipTables, ids: DataFrame | Iterable[int]) -> D
     ``ids`` is a one-column DataFrame of member ids (any size; it is semi-joined) or a Python
     collection of ids. Columns: member_id, history ('status' or 'title'), date, year, id, name.
     """
+    tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
     wanted = _id_set(ids, tables.spark)
     columns = ["member_id", "history", "date", "year", "id", "name"]
     statuses = status_history(tables, ordered=False).withColumn("history", F.lit("status"))
@@ -139,6 +142,7 @@ def member_histories(tables: MembershipTables) -> DataFrame:
     status_history is ordered by created_at (text), then id; title_history by date, then id. A
     member without rows gets empty arrays. Columns: id, status_history, title_history.
     """
+    tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
     statuses = _nested(
         status_history(tables, ordered=False), ["created_at", "id"], "status_history"
     )
@@ -163,6 +167,7 @@ def status_year_counts(tables: MembershipTables) -> DataFrame:
     membership semi-join as a handful of rows. Ids sharing a name merge; NULL and unknown ids form
     the NULL group. Columns: year, status, count.
     """
+    tables.prefetch("members", "ms_m_status", "ms_status")
     per_member = (
         tables.ms_m_status.select(
             "member_id",

@@ -109,6 +109,7 @@ def lapsed_members(
     into rows in balanced chunks. Columns: title, member_id, lapsed_on (first four characters of
     ``updated_at``).
     """
+    tables.prefetch("ms_m_status", "ms_m_title", "ms_title")
     statuses = _lapsed_status_counts(
         tables, year_text(F.col("updated_at")), lapsed_status_id, excluded_comment, BINARY
     )
@@ -146,6 +147,7 @@ def lapsed_counts(
     Both sides are counted per member on numeric keys, the pairs are added up per (year, title
     id), and only that small result is named and merged by name.
     """
+    tables.prefetch("ms_m_status", "ms_m_title", "ms_title")
     statuses = _lapsed_status_counts(
         tables, year_number(F.col("updated_at")), lapsed_status_id, excluded_comment, collation
     )
@@ -200,6 +202,7 @@ def lapses_by_title_held(
     latest grant earlier in the same month comes from a running maximum within each
     (member, month) partition.
     """
+    tables.prefetch("members", "ms_m_status", "ms_m_title", "ms_title")
     known = tables.members.select(F.col("id").alias("member_id"))
     events = (
         tables.ms_m_status.filter(

@@ -40,6 +40,7 @@ def title_year_counts(tables: MembershipTables) -> DataFrame:
     membership semi-join as a handful of rows. Ids sharing a name merge; NULL and unknown ids form
     the NULL group. Columns: year, title, count.
     """
+    tables.prefetch("members", "ms_m_title", "ms_title")
     per_member = (
         tables.ms_m_title.select(
             "member_id", "ms_title_id", F.year(usable_date(F.col("granted_on"))).alias("year")

@@ -48,13 +48,15 @@ class MembershipTables:
         self._read: dict[str, DataFrame] = {
             t: v for t, v in tables.items() if isinstance(v, DataFrame)
         }
-        self._lock = threading.Lock()
+        # One lock per table: two threads never read the same table twice, and different
+        # tables are read at the same time.
+        self._locks = {t: threading.Lock() for t in TABLE_NAMES}
         self._spark = spark
 
     def table(self, name: str) -> DataFrame:
         """The table ``name``, read on first use."""
         if name not in self._read:
-            with self._lock:
+            with self._locks[name]:
                 if name not in self._read:
                     self._read[name] = self._sources[name]()
         return self._read[name]

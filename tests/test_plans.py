@@ -60,6 +60,8 @@ def test_lookup_joins_are_broadcast(tables_sf0001, capsys):
 
 
 def test_building_plans_runs_no_job(spark, tables_sf0001):
+    # Reading a table's metadata is a job of its own; the plans themselves must need none.
+    tables_sf0001.prefetch()
     group = f"plans-{uuid.uuid4().hex}"
     spark.sparkContext.setJobGroup(group, "plan building only")
     try:
