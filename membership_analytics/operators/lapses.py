@@ -102,6 +102,7 @@ def lapsed_members(
     lapsed_status_id: int = LAPSED_STATUS_ID,
     excluded_comment: str = EXCLUDED_COMMENT,
     excluded_title: str = EXCLUDED_TITLE,
+    collation: str = BINARY,
 ) -> DataFrame:
     """One row per (lapsed status row, current title row) pair of the same member.
 
@@ -111,10 +112,10 @@ def lapsed_members(
     """
     tables.prefetch("ms_m_status", "ms_m_title", "ms_title")
     statuses = _lapsed_status_counts(
-        tables, year_text(F.col("updated_at")), lapsed_status_id, excluded_comment, BINARY
+        tables, year_text(F.col("updated_at")), lapsed_status_id, excluded_comment, collation
     )
-    titles = _current_title_counts(tables, excluded_title, BINARY)
-    names = _named_titles(tables, excluded_title, BINARY)
+    titles = _current_title_counts(tables, excluded_title, collation)
+    names = _named_titles(tables, excluded_title, collation)
     pairs = (
         statuses.join(titles, "member_id")
         .join(names, "title_id")

@@ -70,3 +70,30 @@ def test_case_insensitive_comment_and_admin_tests(spark):
     exact = spark_rows(ops.lapsed_counts(t))
     assert (2019, "Fellow & Life", 1) in exact and (2020, "admin member ", 1) in exact
     assert spark_rows(ops.lapsed_counts_ci(t)) == [(0, "Associate", 1), (2020, "Fellow", 2)]
+
+
+def test_subscription_order_under_case_insensitive_collation(spark):
+    from membership_analytics.functions import LCASE_RTRIM
+
+    types = [(1, "full"), (2, "Student"), (3, "Full"), (4, "apple")]
+    subs = [(1, 1), (2, 2), (3, 3), (3, 3), (4, 4)]
+    t = build_tables(spark, fn_subscription=types, fn_m_subscription=subs)
+    assert spark_rows(ops.subscription_counts(t)) == [
+        ("Full", 2), ("Student", 1), ("apple", 1), ("full", 1)
+    ]
+    assert spark_rows(ops.subscription_counts(t, collation=LCASE_RTRIM)) == [
+        ("apple", 1), ("Full", 2), ("full", 1), ("Student", 1)
+    ]
+
+
+def test_lapse_detail_under_case_insensitive_collation(spark):
+    from membership_analytics.functions import LCASE_RTRIM
+
+    statuses = GOLDEN_ROWS["ms_m_status"] + [
+        (1, 10004, 1, 1, "initial data import", "2019-01-01 00:00:00", "2019-05-05 00:00:00"),
+    ]
+    t = build_tables(spark, ms_m_status=statuses)
+    exact = spark_rows(ops.lapsed_members(t))
+    folded = spark_rows(ops.lapsed_members(t, collation=LCASE_RTRIM))
+    assert ("Fellow & Life", 1, "2019") in exact and ("Fellow & Life", 1, "2019") not in folded
+    assert sum(c for _, _, c in spark_rows(ops.lapsed_counts_ci(t))) == len(folded)
