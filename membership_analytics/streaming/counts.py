@@ -53,13 +53,18 @@ def read_table_stream(
     *,
     file_glob: str | None = None,
     files_per_batch: int | None = None,
+    max_file_age: str = "36500d",
 ) -> DataFrame:
     """Stream the Parquet files landing in folder ``source`` as rows of ``table``.
 
     Files are taken oldest first; ``files_per_batch`` bounds a micro-batch and ``file_glob``
-    picks the table's files when the folder holds other tables too.
+    picks the table's files when the folder holds other tables too. No file is skipped for its
+    age (``max_file_age``); the source's record of files seen grows with their number, which
+    archiving processed files (Spark's ``cleanSource`` option) keeps in check.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    # A file that lands late (or keeps an old modification time) must still be read: Spark
+    # ignores new files older than maxFileAge, seven days by default.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", max_file_age)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:

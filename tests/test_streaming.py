@@ -111,3 +111,25 @@ def test_upsert_replay_of_a_batch_merges_nothing_twice(spark, tables_sf0001, scr
 def test_published_table_absent_reads_empty(spark, scratch):
     df = read_parquet_or_empty(spark, f"{scratch}/none", counts.COUNTS_SCHEMAS["lapsed_counts"])
     assert df.count() == 0 and df.columns == ["lapsed_year", "title", "count"]
+
+
+def test_old_files_landing_late_still_count(spark, tables_odd, scratch):
+    import os
+
+    rows = tables_odd.fn_m_subscription.collect()
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    _land(spark, rows[:10], "fn_m_subscription", landing, 1)
+    counts.subscription_counts_stream(
+        _stream(spark, "fn_m_subscription", landing), tables_odd.fn_subscription, output=out, checkpoint=ck
+    )
+    late = f"{scratch}/late"
+    _land(spark, rows[10:], "fn_m_subscription", late, 1)
+    month_ago = os.path.getmtime(landing) - 30 * 24 * 3600
+    for name in os.listdir(late):
+        if name.endswith(".parquet"):
+            os.utime(os.path.join(late, name), (month_ago, month_ago))
+            os.rename(os.path.join(late, name), os.path.join(landing, "late-" + name))
+    counts.subscription_counts_stream(
+        _stream(spark, "fn_m_subscription", landing), tables_odd.fn_subscription, output=out, checkpoint=ck
+    )
+    assert sum(r["count"] for r in spark.read.parquet(out).collect()) == len(rows)
