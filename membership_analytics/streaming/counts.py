@@ -143,7 +143,9 @@ def lapsed_counts_stream(
     """The lapse report over a stream of ``ms_m_status`` rows.
 
     Arriving lapsed rows are joined with the members' current titles (static, counted per member
-    and title); the state holds one count per (lapse year, title).
+    and title); the state holds one count per (lapse year, title). The current titles are read
+    when the query starts; a query restarted after the title table changed uses the new ones for
+    the rows that arrive from then on.
     """
     streamed = tables.replace(ms_m_status=statuses)
     lapsed = lapsed_statuses(streamed).select(
