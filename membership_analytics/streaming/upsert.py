@@ -99,7 +99,9 @@ def _entries(events: DataFrame, tables: MembershipTables) -> DataFrame:
             F.col(sort_key).alias("k0"), F.col("ref_id").alias("k1"), event.alias("event")
         )
 
-    return named.groupBy("member_id").agg(
+    # Lists keep every row, so a map-side partial aggregate would only add work: shuffle the
+    # rows by member and collect once.
+    return named.repartition("member_id").groupBy("member_id").agg(
         F.array_sort(F.collect_list(F.when(is_status, entry("sort_text")))).alias("new_status"),
         F.array_sort(F.collect_list(F.when(~is_status, entry("date")))).alias("new_title"),
     )
