@@ -133,3 +133,20 @@ def test_old_files_landing_late_still_count(spark, tables_odd, scratch):
         _stream(spark, "fn_m_subscription", landing), tables_odd.fn_subscription, output=out, checkpoint=ck
     )
     assert sum(r["count"] for r in spark.read.parquet(out).collect()) == len(rows)
+
+
+def test_title_year_counts_stream_restart(spark, tables_odd, scratch):
+    rows = tables_odd.ms_m_title.collect()
+    half = len(rows) // 2
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for part in (rows[:half], rows[half:]):
+        _land(spark, part, "ms_m_title", landing, 2)
+        counts.title_year_counts_stream(
+            _stream(spark, "ms_m_title", landing), tables_odd, output=out, checkpoint=ck
+        )
+    assert _counter(spark.read.parquet(out)) == _counter(ops.title_year_counts(tables_odd))
+    # A third start with nothing new changes nothing.
+    counts.title_year_counts_stream(
+        _stream(spark, "ms_m_title", landing), tables_odd, output=out, checkpoint=ck
+    )
+    assert _counter(spark.read.parquet(out)) == _counter(ops.title_year_counts(tables_odd))
