@@ -18,6 +18,7 @@ from membership_analytics.operators.lapses import (
     lapsed_statuses,
     lapses_by_title_held,
 )
+from membership_analytics.operators.statuses import current_status_counts, reinstatements_by_year
 from membership_analytics.operators.subscriptions import (
     active_members,
     active_subscription_counts,
@@ -41,6 +42,7 @@ __all__ = [
     "active_subscriptions",
     "audit_summary",
     "clean_history_dates",
+    "current_status_counts",
     "current_titles",
     "integrity_audit",
     "labelled_subscriptions",
@@ -53,6 +55,7 @@ __all__ = [
     "member_ids",
     "member_lookup",
     "oldest_title_year",
+    "reinstatements_by_year",
     "status_history",
     "status_year_counts",
     "subscription_counts",

@@ -86,6 +86,14 @@ def lapses_by_title_held(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lapses_by_title_held(read_parquet_tables(spark, folder))
 
 
+def current_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.current_status_counts(read_parquet_tables(spark, folder))
+
+
+def reinstatements_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.reinstatements_by_year(read_parquet_tables(spark, folder))
+
+
 def clean_history_dates(spark: SparkSession, folder: str) -> DataFrame:
     return ops.clean_history_dates(read_parquet_tables(spark, folder))
 

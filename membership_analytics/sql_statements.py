@@ -40,6 +40,8 @@ _LOCATIONS = {
     "titles_by_year_json": "operators",
     "member_histories_export": "operators",
     "lapses_by_title_held": "operators",
+    "current_status_counts": "operators",
+    "reinstatements_by_year": "operators",
 }
 
 # Statements written over other queries' results, which are inlined as named subqueries.

@@ -58,6 +58,8 @@ def test_hot_member_holds_most_status_rows(skewed):
         "lapsed_members",
         "active_subscription_counts",
         "status_year_counts",
+        "current_status_counts",
+        "reinstatements_by_year",
         "member_histories",
         "integrity_audit",
     ],

@@ -30,6 +30,8 @@ CASES = {
     "lapsed_counts": (ops.lapsed_counts, True),
     "lapsed_counts_ci": (ops.lapsed_counts_ci, True),
     "lapses_by_title_held": (ops.lapses_by_title_held, False),
+    "current_status_counts": (ops.current_status_counts, False),
+    "reinstatements_by_year": (ops.reinstatements_by_year, False),
     "member_ids": (ops.member_ids, False),
     "title_catalog": (ops.title_catalog, False),
     "clean_history_dates": (ops.clean_history_dates, False),
