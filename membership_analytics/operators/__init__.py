@@ -25,6 +25,7 @@ from membership_analytics.operators.subscriptions import (
     active_subscriptions,
     labelled_subscriptions,
     subscription_counts,
+    subscriptions_by_title,
 )
 from membership_analytics.operators.titles import (
     REPORTED_TITLES,
@@ -59,6 +60,7 @@ __all__ = [
     "status_history",
     "status_year_counts",
     "subscription_counts",
+    "subscriptions_by_title",
     "title_catalog",
     "title_history",
     "title_year_counts",

@@ -41,7 +41,7 @@ def lapsed_statuses(
     ).select("member_id", "updated_at")
 
 
-def _named_titles(tables: MembershipTables, excluded_title: str, collation: str) -> DataFrame:
+def named_titles(tables: MembershipTables, excluded_title: str, collation: str) -> DataFrame:
     """Titles that count: named and not the excluded one. Columns: title_id, title."""
     return tables.ms_title.filter(text_differs(F.col("name"), excluded_title, collation)).select(
         F.col("id").alias("title_id"), F.col("name").alias("title")
@@ -55,18 +55,18 @@ def current_titles(
 
     The grant date plays no part. Columns: member_id, title.
     """
-    titles = _named_titles(tables, excluded_title, collation)
+    titles = named_titles(tables, excluded_title, collation)
     grants = tables.ms_m_title.filter(F.col("current") == 1)
     return grants.join(titles, grants.ms_title_id == titles.title_id, "inner").select(
         "member_id", "title"
     )
 
 
-def _current_title_counts(
+def current_title_counts(
     tables: MembershipTables, excluded_title: str, collation: str
 ) -> DataFrame:
     """Current grants of counted titles per (member, title id). Columns: member_id, title_id, m."""
-    titles = _named_titles(tables, excluded_title, collation).select("title_id")
+    titles = named_titles(tables, excluded_title, collation).select("title_id")
     grants = tables.ms_m_title.filter((F.col("current") == 1) & F.col("member_id").isNotNull())
     return (
         grants.join(titles, grants.ms_title_id == titles.title_id, "left_semi")
@@ -114,8 +114,8 @@ def lapsed_members(
     statuses = _lapsed_status_counts(
         tables, year_text(F.col("updated_at")), lapsed_status_id, excluded_comment, collation
     )
-    titles = _current_title_counts(tables, excluded_title, collation)
-    names = _named_titles(tables, excluded_title, collation)
+    titles = current_title_counts(tables, excluded_title, collation)
+    names = named_titles(tables, excluded_title, collation)
     pairs = (
         statuses.join(titles, "member_id")
         .join(names, "title_id")
@@ -152,13 +152,13 @@ def lapsed_counts(
     statuses = _lapsed_status_counts(
         tables, year_number(F.col("updated_at")), lapsed_status_id, excluded_comment, collation
     )
-    titles = _current_title_counts(tables, excluded_title, collation)
+    titles = current_title_counts(tables, excluded_title, collation)
     per_title_id = (
         statuses.join(titles, "member_id")
         .groupBy("lapse", "title_id")
         .agg(F.sum(F.col("k") * F.col("m")).alias("n"))
     )
-    named = per_title_id.join(_named_titles(tables, excluded_title, collation), "title_id")
+    named = per_title_id.join(named_titles(tables, excluded_title, collation), "title_id")
     if collation == BINARY:
         grouped = named.groupBy(F.col("lapse").alias("lapsed_year"), "title").agg(
             F.sum("n").cast("long").alias("count")

@@ -86,6 +86,10 @@ def lapses_by_title_held(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lapses_by_title_held(read_parquet_tables(spark, folder))
 
 
+def subscriptions_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.subscriptions_by_title(read_parquet_tables(spark, folder))
+
+
 def current_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.current_status_counts(read_parquet_tables(spark, folder))
 

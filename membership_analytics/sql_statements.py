@@ -42,6 +42,7 @@ _LOCATIONS = {
     "lapses_by_title_held": "operators",
     "current_status_counts": "operators",
     "reinstatements_by_year": "operators",
+    "subscriptions_by_title": "operators",
 }
 
 # Statements written over other queries' results, which are inlined as named subqueries.

@@ -59,6 +59,7 @@ def test_hot_member_holds_most_status_rows(skewed):
         "active_subscription_counts",
         "status_year_counts",
         "current_status_counts",
+        "subscriptions_by_title",
         "reinstatements_by_year",
         "member_histories",
         "integrity_audit",

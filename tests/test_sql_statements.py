@@ -30,6 +30,7 @@ CASES = {
     "lapsed_counts": (ops.lapsed_counts, True),
     "lapsed_counts_ci": (ops.lapsed_counts_ci, True),
     "lapses_by_title_held": (ops.lapses_by_title_held, False),
+    "subscriptions_by_title": (ops.subscriptions_by_title, False),
     "current_status_counts": (ops.current_status_counts, False),
     "reinstatements_by_year": (ops.reinstatements_by_year, False),
     "member_ids": (ops.member_ids, False),
