@@ -32,6 +32,9 @@ BUILDERS = [
     ops.titles_by_year_wide,
     ops.oldest_title_year,
     ops.integrity_audit,
+    ops.subscriptions_by_title,
+    ops.current_status_counts,
+    ops.reinstatements_by_year,
     export.rows_json,
     export.titles_by_year_json,
     lambda t: ops.member_lookup(t, [1, 2, 3]),
@@ -53,6 +56,12 @@ def test_filters_and_columns_reach_the_scan(tables_sf0001, capsys):
     assert "BroadcastHashJoin" in plan
 
 
+def test_status_filter_of_returns_reaches_the_scan(tables_sf0001, capsys):
+    plan = _plan(ops.reinstatements_by_year(tables_sf0001), capsys)
+    assert "In(ms_status_id, [1,10004])" in plan
+    assert "ReadSchema: struct<member_id:bigint,ms_status_id:bigint,created_at:string>" in plan
+
+
 def test_lookup_joins_are_broadcast(tables_sf0001, capsys):
     plan = _plan(ops.subscription_counts(tables_sf0001), capsys)
     assert "BroadcastHashJoin LeftOuter" in plan
