@@ -62,3 +62,47 @@ def test_repartitioning_changes_nothing(tables):
 def test_audit_summary_counts_audit_rows(tables):
     audit = ops.integrity_audit(tables)
     assert _total(ops.audit_summary(audit)) == audit.count()
+
+
+def test_subscriptions_by_title_cover_every_subscription_row(tables):
+    def per_type(df):
+        return {r.subscription: r.n for r in df.groupBy("subscription").agg(F.sum("count").alias("n")).collect()}
+
+    by_title = per_type(ops.subscriptions_by_title(tables))
+    overall = per_type(ops.subscription_counts(tables, ordered=False))
+    assert by_title.keys() == overall.keys()
+    assert all(by_title[k] >= n for k, n in overall.items())
+
+
+def test_current_status_counts_bounded_by_members(tables):
+    counts = ops.current_status_counts(tables).collect()
+    known = tables.members.count()
+    assert all(r.members <= known for r in counts)
+    holders = (
+        tables.ms_m_status.filter(F.col("current") == 1)
+        .join(tables.members.select(F.col("id").alias("member_id")), "member_id", "left_semi")
+        .select("member_id")
+        .distinct()
+        .count()
+    )
+    assert sum(r.members for r in counts) >= holders
+
+
+def test_returns_bounded_by_active_days(tables):
+    returns = ops.reinstatements_by_year(tables).collect()
+    assert all(0 < r.members <= r.reinstatements for r in returns)
+    active_days = (
+        tables.ms_m_status.filter(F.col("ms_status_id") == 1)
+        .select("member_id", F.substring("created_at", 1, 10).alias("day"))
+        .distinct()
+        .count()
+    )
+    assert sum(r.reinstatements for r in returns) <= active_days
+
+
+def test_repartitioning_changes_no_register_report(tables):
+    shuffled = MembershipTables(
+        **{name: df.repartition(7) for name, df in tables.items()}
+    )
+    for build in (ops.subscriptions_by_title, ops.current_status_counts, ops.reinstatements_by_year):
+        assert sorted(build(shuffled).collect(), key=str) == sorted(build(tables).collect(), key=str)
