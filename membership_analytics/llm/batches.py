@@ -46,7 +46,7 @@ def row_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 <<
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and where each text begins (one more entry: the end). Null: empty."""
     column = column.fill_null("") if column.null_count else column
-    wide = pa.types.is_large_string(column.type)
+    wide = column.type in (pa.large_string(), pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32) if len(column) else np.zeros(1, np.int64)
     offsets = offsets[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = column.buffers()[2]

@@ -24,14 +24,14 @@ from membership_analytics.llm.batches import (
 )
 
 _WORD = re.compile(WORD_BYTES)
-#: Two multipliers give two independent 64-bit halves of a window's identity.
+#: Two multipliers give two independent hashes: 64 and 32 bits of a window's identity.
 _FIRST, _SECOND = 0xA24BAED4963EE407, 0x9FB21C651E98DF25
 #: Sketch cells are merged in runs of this many.
 _RUN = 1 << 20
 #: Windows of one task that are compared before they are sent to others.
 _AT_ONCE = 1 << 20
 _CELLS = pa.schema([("run", pa.int32()), ("once", pa.binary()), ("twice", pa.binary())])
-_FOUND = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int32()), ("at", pa.int32()), ("length", pa.int32())])
+_FOUND = pa.schema([("first", pa.int64()), ("second", pa.int32()), ("doc_id", pa.int64()), ("tag", pa.int32()), ("at", pa.int32()), ("length", pa.int32())])
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window_words: int = 13, sketch_cells: int = 1 << 27) -> DataFrame:
@@ -46,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     First every task counts its windows in a count-min sketch and the sketches are merged. Windows
     share a counter by their anchor, the least hash of the word groups in them: counts can only come
     out too high, and few cells serve many windows. The merged sketch takes ``sketch_cells`` / 4
-    bytes. Then windows counted twice or more are grouped exactly, by 128 bits. Tasks settle what
+    bytes. Then windows counted twice or more are grouped exactly, by 96 bits of hash. Tasks settle what
     they can among their own documents and pass on the smallest document per window only, so that a
     passage in very many documents sends few rows. When the data outgrow the sketch, more windows
     are grouped exactly, and the result stays the same.
@@ -157,7 +157,7 @@ def _repeated(size: int, group: int, sketch: np.ndarray, batches):
         first_word = np.searchsorted(word_rows := word_spans(*text_buffer(batch.column("text")))[2], row)
         del word_rows
         ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "tag"))
-        kept.append((gram_hashes(words, size, _FIRST)[at].view(np.int64), gram_hashes(words, size, _SECOND)[at].view(np.int64), ids[row], tags[row], (at - first_word).astype(np.int32)))
+        kept.append((gram_hashes(words, size, _FIRST)[at].view(np.int64), gram_hashes(words, size, _SECOND)[at].astype(np.uint32).view(np.int32), ids[row], tags[row], (at - first_word).astype(np.int32)))
         waiting += len(at)
         if waiting >= _AT_ONCE:
             yield _settled_here(kept)
@@ -173,20 +173,21 @@ def _settled_here(kept: list) -> pa.RecordBatch:
     fresh = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])]
     open_ = doc == doc[fresh][np.cumsum(fresh) - 1]
     sure = [x[~open_] for x in (doc, tag, at)]
+    back = np.lexsort((at[open_], doc[open_]))  # neighbours from one document take less room
+    first, second, doc, tag, at = (x[open_][back] for x in (first, second, doc, tag, at))
     order = np.lexsort((sure[2], sure[1], sure[0]))
     d, t, a = (x[order] for x in sure)
     begin = np.flatnonzero(np.r_[True, (d[1:] != d[:-1]) | (t[1:] != t[:-1]) | (a[1:] > a[:-1] + 1)][: len(d)])
     last = np.r_[begin[1:], len(d)][: len(begin)] - 1
-    n = int(open_.sum())
     own = (d[begin] * np.int64(0x5851F42D4C957F2D - (1 << 63))) ^ a[begin]  # spreads the runs over tasks
     return table(
         _FOUND,
-        first=np.concatenate([first[open_], own]),
-        second=np.concatenate([second[open_], np.zeros(len(begin), np.int64)]),
-        doc_id=np.concatenate([doc[open_], d[begin]]),
-        tag=np.concatenate([tag[open_], t[begin]]),
-        at=np.concatenate([at[open_], a[begin]]),
-        length=np.concatenate([np.zeros(n, np.int32), (a[last] - a[begin] + 1).astype(np.int32)]),
+        first=np.concatenate([first, own]),
+        second=np.concatenate([second, np.zeros(len(begin), np.int32)]),
+        doc_id=np.concatenate([doc, d[begin]]),
+        tag=np.concatenate([tag, t[begin]]),
+        at=np.concatenate([at, a[begin]]),
+        length=np.concatenate([np.zeros(len(at), np.int32), (a[last] - a[begin] + 1).astype(np.int32)]),
     )
 
 

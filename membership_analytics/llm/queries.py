@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membership_analytics.llm.language import detect_languages, train_languages
+from membership_analytics.llm.likelihood import text_likelihood
 from membership_analytics.llm.mixture import mix_sources
 from membership_analytics.llm.nearest import nearest_vectors
 from membership_analytics.llm.order_minhash import as_text, fingerprint_edits, likeness
@@ -101,3 +102,9 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it stands in WARC archives, after writing them and reading them back."""
     index = write_archives(_read(spark, folder, "pages"), new_archive_folder(spark))
     return read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from six sevenths of them."""
+    found = text_likelihood(_read(spark, folder, "documents"), _remainder(7) != 2)
+    return found.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
