@@ -19,6 +19,7 @@ from membership_analytics.llm.nearest import nearest_vectors
 from membership_analytics.llm.order_minhash import as_text, fingerprint_edits, likeness
 from membership_analytics.llm.passages import remove_repeated_passages
 from membership_analytics.llm.pieces import encode_pieces
+from membership_analytics.llm.quality import text_quality
 from membership_analytics.llm.simhash import simhash_groups
 from membership_analytics.llm.warc import new_archive_folder, read_archives, write_archives
 
@@ -108,3 +109,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model learned from six sevenths of them."""
     found = text_likelihood(_read(spark, folder, "documents"), _remainder(7) != 2)
     return found.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document reads like trusted text: documents labelled good and not toxic."""
+    trusted = _read(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return text_quality(_read(spark, folder, "documents"), trusted, keep=["doc_id", "lang"])
