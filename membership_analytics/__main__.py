@@ -1,4 +1,4 @@
-"""Command line: run the membership reports or a single job against a folder of tables.
+"""Command line: run the membership results or a single job against a folder of tables.
 
     python -m membership_analytics run TABLES OUTPUT [--as-of-year Y] [--strict]
     python -m membership_analytics job NAME TABLES [--show N]
@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from membership_analytics.plans import jobs
-from membership_analytics.plans.report_run import IntegrityError, run_reports
+from membership_analytics.plans.report_run import IntegrityError, run_all_results
 from membership_analytics.session import apply_recommended_settings
 from membership_analytics.sources.tables import read_parquet_tables
 
@@ -28,7 +28,7 @@ JOB_NAMES = sorted(
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="membership_analytics")
     commands = parser.add_subparsers(dest="command", required=True)
-    run = commands.add_parser("run", help="audit, then write all four reports and their JSON")
+    run = commands.add_parser("run", help="audit, then write all four results and their JSON")
     run.add_argument("tables")
     run.add_argument("output")
     run.add_argument("--as-of-year", type=int, default=None)
@@ -36,14 +36,14 @@ def main(argv: list[str] | None = None) -> int:
     job = commands.add_parser("job", help="run one job and print its rows")
     job.add_argument("name", choices=JOB_NAMES)
     job.add_argument("tables")
-    job.add_argument("--show", type=int, default=50)
+    job.add_argument("--show", type=int, default=None, help="print so many rows only")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("membership_analytics").getOrCreate()
     apply_recommended_settings(spark)
     if args.command == "run":
         try:
-            documents = run_reports(
+            documents = run_all_results(
                 read_parquet_tables(spark, args.tables),
                 args.output,
                 as_of_year=args.as_of_year,
@@ -53,9 +53,12 @@ def main(argv: list[str] | None = None) -> int:
             print(f"refused: {err}", file=sys.stderr)
             return 2
         for row in documents.collect():
-            print(row.report, row.document[:200])
+            print(row.report, row.document)
         return 0
-    getattr(jobs, args.name)(spark, args.tables).show(args.show, truncate=False)
+    rows = getattr(jobs, args.name)(spark, args.tables)
+    print(*rows.columns, sep="\t")
+    for row in (rows if args.show is None else rows.limit(args.show)).toLocalIterator():
+        print(*row, sep="\t")
     return 0
 
 

@@ -1,6 +1,6 @@
 """Text comparison rules.
 
-The reports compare names and comments byte-exactly by default. ``LCASE_RTRIM`` mimics the usual
+The results compare names and comments byte-exactly by default. ``LCASE_RTRIM`` mimics the usual
 case-insensitive database collation: letter case and trailing spaces are ignored, while leading
 spaces, tabs, accents and every other character still compare exactly.
 """
@@ -25,7 +25,8 @@ def comparison_key(text: Column, collation: str = BINARY) -> Column:
     """The value two texts must share to compare equal under ``collation``."""
     if check_collation(collation) == BINARY:
         return text
-    return F.lower(F.rtrim(text))
+    # Lower case writes a sigma at a word's end differently; both are one letter.
+    return F.translate(F.lower(F.rtrim(text)), "ς", "σ")
 
 
 def text_differs(text: Column, other: str, collation: str = BINARY) -> Column:

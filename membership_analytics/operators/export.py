@@ -1,8 +1,8 @@
-"""JSON documents of the reports.
+"""JSON documents of the results.
 
-The three row reports become ``{"Rows": [...]}`` with the rows in report order (``{"Rows": null}``
+The three row results become ``{"Rows": [...]}`` with the rows in report order (``{"Rows": null}``
 when empty); the titles report becomes ``{"2018": [{"Applicant": 2}, ...], ...}``. Only aggregated
-reports, whose size is bounded by the number of types, years and titles, are gathered into one
+results, whose size is bounded by the number of types, years and titles, are gathered into one
 document. Member-level histories are written one JSON line per member instead.
 """
 
@@ -93,7 +93,7 @@ def titles_document(grid: DataFrame, titles: Sequence[str] = REPORTED_TITLES) ->
 
 
 def rows_json(tables: MembershipTables) -> DataFrame:
-    """Three rows (report, json): both subscription reports and the lapse report."""
+    """Three rows (report, json): both subscription results and the lapse report."""
     tables.prefetch(
         "fn_m_subscription", "fn_subscription", "ms_m_status", "ms_m_title", "ms_title"
     )

@@ -1,4 +1,4 @@
--- The two subscription reports and the lapse report, each as one {"Rows": [...]} document with
+-- The two subscription results and the lapse report, each as one {"Rows": [...]} document with
 -- the rows in report order ({"Rows": null} when empty).
 WITH subscriptions AS (
     SELECT typ.name AS subscription, COUNT(*) AS count

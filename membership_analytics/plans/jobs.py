@@ -9,10 +9,12 @@ folder so that state kept for one input is never reused for another.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from membership_analytics import operators as ops
 from membership_analytics.operators import export
-from membership_analytics.plans.report_run import run_reports
+from membership_analytics.plans.report_run import run_all_results
 from membership_analytics.sources.snapshot import stage_snapshot
 from membership_analytics.sources.tables import read_parquet_tables, table_row_counts
 from membership_analytics.storage import read_parquet_or_empty, shared_folder, source_tag
@@ -23,7 +25,7 @@ from membership_analytics.streaming import upsert
 # Layout version of the state each writing job keeps (stream checkpoints, the history table).
 # Bump it when a job's state or output shape changes, so a rerun starts fresh instead of
 # resuming from state it can no longer read.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _work(spark: SparkSession, folder: str, job: str) -> str:
@@ -111,14 +113,9 @@ def title_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Histories of every member id that occurs in either history table."""
+    """Histories of every known member, through the lookup of chosen members."""
     tables = read_parquet_tables(spark, folder)
-    ids = (
-        tables.ms_m_status.select("member_id")
-        .unionByName(tables.ms_m_title.select("member_id"))
-        .distinct()
-    )
-    return ops.member_lookup(tables, ids)
+    return ops.member_lookup(tables, tables.members.select(F.col("id").alias("member_id")))
 
 
 def member_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +165,7 @@ def member_histories_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def membership_report_run(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_parquet_tables(spark, folder)
-    return run_reports(tables, _work(spark, folder, "membership_report_run"))
+    return run_all_results(tables, _work(spark, folder, "membership_report_run"))
 
 
 def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,15 +173,43 @@ def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return stage_snapshot(tables, _work(spark, folder, "source_snapshot"))
 
 
+FILES_SCHEMA = "generation int, path string, modificationTime timestamp, length bigint"
+
+
+def _stream_work(spark: SparkSession, folder: str, job: str, landing: list[str], fixed: list[str]) -> str:
+    """The folder for a stream's state: the last run's, unless what that run read has changed.
+
+    New files of the ``landing`` tables continue the state. A file replaced or removed, or any change
+    to the ``fixed`` tables that the rows are matched with, starts fresh state.
+    """
+    work = _work(spark, folder, job)
+    paths = [f"{folder}/{t}.parquet" for t in landing + fixed]
+    # Only the listing is read, not the files' contents.
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    known = read_parquet_or_empty(spark, f"{work}/files", T.StructType.fromDDL(FILES_SCHEMA))
+    last = known.agg(F.max("generation")).first()[0]
+    generation = last or 0
+    seen, same = known.filter(F.col("generation") == generation), ["path", "modificationTime", "length"]
+    new = files.join(seen, same, "left_anti")
+    landed = F.lit(False)
+    for table in landing:
+        landed = landed | F.col("path").contains(f"/{table}.parquet")
+    if last is not None and not (
+        seen.join(files, same, "left_anti").isEmpty() and new.filter(~landed).isEmpty()
+    ):
+        generation, new = generation + 1, files
+    new.select(F.lit(generation).alias("generation"), *same).write.mode("append").parquet(f"{work}/files")
+    return f"{work}/{generation}"
+
+
 def _table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return stream_counts.read_table_stream(
-        spark, table, folder, file_glob=f"{table}.parquet", files_per_batch=1
-    )
+    # A stream refuses the path of a single file; as a pattern it serves for a file and for a folder.
+    return stream_counts.read_table_stream(spark, table, f"{folder}/{table}.parque[t]")
 
 
 def subscription_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_parquet_tables(spark, folder)
-    work = _work(spark, folder, "subscription_counts_stream")
+    work = _stream_work(spark, folder, "subscription_counts_stream", ["fn_m_subscription"], ["fn_subscription"])
     stream_counts.subscription_counts_stream(
         _table_stream(spark, folder, "fn_m_subscription"),
         tables.fn_subscription,
@@ -196,7 +221,7 @@ def subscription_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def lapsed_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_parquet_tables(spark, folder)
-    work = _work(spark, folder, "lapsed_counts_stream")
+    work = _stream_work(spark, folder, "lapsed_counts_stream", ["ms_m_status"], ["ms_m_title", "ms_title"])
     stream_counts.lapsed_counts_stream(
         _table_stream(spark, folder, "ms_m_status"),
         tables,
@@ -208,7 +233,7 @@ def lapsed_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_year_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_parquet_tables(spark, folder)
-    work = _work(spark, folder, "title_year_counts_stream")
+    work = _stream_work(spark, folder, "title_year_counts_stream", ["ms_m_title"], ["members", "ms_title"])
     stream_counts.title_year_counts_stream(
         _table_stream(spark, folder, "ms_m_title"),
         tables,
@@ -224,7 +249,7 @@ def _published(spark: SparkSession, path: str, report: str) -> DataFrame:
 
 def member_histories_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_parquet_tables(spark, folder)
-    work = _work(spark, folder, "member_histories_upsert")
+    work = _stream_work(spark, folder, "member_histories_upsert", ["ms_m_status", "ms_m_title"], ["members", "ms_status", "ms_title"])
     upsert.member_histories_upsert(
         _table_stream(spark, folder, "ms_m_status"),
         _table_stream(spark, folder, "ms_m_title"),

@@ -1,10 +1,10 @@
-"""The whole reporting run: audit the tables, then compute the four reports from one reading of
+"""The whole reporting run: audit the tables, then compute the four results from one reading of
 them, write each report's rows as a Parquet table and each report's JSON document as text.
 
 Outputs, under ``output_folder``:
 
 ``audit_summary/``                 problems per source table and kind
-``reports/<report>/``              the rows of each report
+``results/<report>/``              the rows of each report
 ``documents/report=<report>/``     the report's JSON document, one line
 
 A rerun replaces every output instead of adding to it. In strict mode an audit with any row stops
@@ -38,10 +38,10 @@ REPORTS = ("subscription_counts", "active_subscription_counts", "titles_by_year"
 
 
 class IntegrityError(RuntimeError):
-    """A strict run found input rows on which the reports cannot be trusted."""
+    """A strict run found input rows on which the results cannot be trusted."""
 
 
-def run_reports(
+def run_all_results(
     tables: MembershipTables,
     output_folder: str,
     *,
@@ -49,7 +49,7 @@ def run_reports(
     strict: bool = False,
     stage_folder: str | None = None,
 ) -> DataFrame:
-    """Run the audit and the four reports; return (report, document) as written.
+    """Run the audit and the four results; return (report, document) as written.
 
     With ``stage_folder`` the tables are first copied there as one Parquet snapshot and every
     report reads that copy, which is how a live database source gets one consistent reading.
@@ -77,15 +77,15 @@ def run_reports(
         "titles_by_year": titles_by_year(tables, as_of_year=as_of_year),
         "lapsed_counts": lapsed_counts(tables),
     }
-    # The four reports are independent: submit them as concurrent jobs so that their stages
+    # The four results are independent: submit them as concurrent jobs so that their stages
     # share the cluster instead of queuing one report behind another.
     def write(item: tuple[str, DataFrame]) -> None:
         name, report = item
-        report.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+        report.write.mode("overwrite").parquet(f"{out}/results/{name}")
 
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
         list(pool.map(write, built.items()))
-    written = {name: spark.read.parquet(f"{out}/reports/{name}") for name in REPORTS}
+    written = {name: spark.read.parquet(f"{out}/results/{name}") for name in REPORTS}
 
     documents = [
         subscription_document(written["subscription_counts"]).withColumn(

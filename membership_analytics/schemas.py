@@ -2,7 +2,7 @@
 
 Every id and foreign key is a 64-bit integer, the two flags are integers (never booleans, so a
 stored 2 is not silently read as true), and every date column is text: the operational database
-stores all-zero dates such as ``0000-00-00`` that no date type can hold, and the reports must tell
+stores all-zero dates such as ``0000-00-00`` that no date type can hold, and the results must tell
 those apart from missing and malformed dates.
 """
 

@@ -2,27 +2,13 @@
 
 ``ms_m_status`` has no key, so a changed row cannot be matched with its stale staged copy. The
 staged table is therefore kept in blocks of member ids (``member_id`` divided by ``block_size``,
-one Parquet partition per block, NULL ids in their own block). A refresh
-
-1. finds the source rows created or updated after the newest timestamp already staged and no
-   later than now (plain comparisons that Parquet and JDBC sources evaluate at the source;
-   placeholder stamps in the future are not changes);
-2. lists the blocks those rows fall in; up to ``max_listed_blocks`` of them become member-id range
-   predicates that also reach the source, beyond that the source is semi-joined with the
-   changed blocks instead (nothing unbounded is gathered on the driver);
-3. re-reads the source rows of just those blocks and replaces those partitions with dynamic
-   partition overwrite.
-
-Blocks without a change are not read or written. A change that moves neither timestamp, a row
-created with zero or future dates, or a row stamped in the same second as the newest staged
-one but written after the copy is only picked up by a full copy, which is what the first
-refresh of an empty staging folder does.
+one Parquet partition per block, NULL ids in their own block). A refresh counts and hashes the
+rows of every block in the source and in the copy, and replaces the blocks that differ. Times
+stamped on the rows play no part: moved, deleted and backdated rows are found like any others.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +18,12 @@ from membership_analytics.schemas import MS_M_STATUS
 from membership_analytics.sources.tables import conform
 from membership_analytics.storage import read_parquet_or_empty
 
-STAGED_SCHEMA = T.StructType(list(MS_M_STATUS.fields) + [T.StructField("block", T.LongType())])
-ZERO_TIMESTAMP = "0000-00-00 00:00:00"
+# A block that the source no longer has keeps one row that is not ``present``: replacing partitions
+# cannot remove one.
+STAGED_SCHEMA = T.StructType(
+    list(MS_M_STATUS.fields)
+    + [T.StructField("present", T.BooleanType()), T.StructField("block", T.LongType())]
+)
 
 
 def _block(member_id: Column, block_size: int) -> Column:
@@ -49,87 +39,55 @@ def _write(rows: DataFrame, staged: str) -> None:
     )
 
 
-def _in_blocks(blocks: list, block_size: int) -> Column:
-    member = F.col("member_id")
-    conditions = [
-        member.isNull()
-        if b is None
-        else (member >= b * block_size) & (member < (b + 1) * block_size)
-        for b in blocks
-    ]
-    return reduce(lambda a, b: a | b, conditions)
+def _with_block(source: DataFrame, block_size: int) -> DataFrame:
+    rows = conform(source, "ms_m_status")
+    return rows.withColumn("present", F.lit(True)).withColumn(
+        "block", _block(F.col("member_id"), block_size)
+    )
+
+
+def _summaries(rows: DataFrame, side: str) -> DataFrame:
+    """Number of rows per block and the sum of their hashes, which their order does not change."""
+    # A null hashes like no value at all, so the hash also takes in which columns are null.
+    columns = [F.col(f"`{c}`") for c in MS_M_STATUS.names]
+    hashes = F.sum(F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)"))
+    return rows.groupBy("block").agg(F.struct(F.count(F.lit(1)), hashes).alias(side))
 
 
 def stage_statuses(source: DataFrame, staged: str, *, block_size: int = 10_000) -> DataFrame:
     """Copy ``source`` in full to ``staged``, replacing any earlier copy; return (block, rows)."""
-    rows = conform(source, "ms_m_status").withColumn(
-        "block", _block(F.col("member_id"), block_size)
-    )
-    rows.write.mode("overwrite").partitionBy("block").parquet(staged)
+    rows = _with_block(source, block_size)
+    replace_all = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    replace_all.partitionBy("block").parquet(staged)
     written = source.sparkSession.read.schema(STAGED_SCHEMA).parquet(staged)
     return written.groupBy("block").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def high_water_mark(staged: DataFrame):
-    """The newest creation or update time in ``staged`` that is not in the future.
-
-    Placeholder timestamps far in the future (``2099-12-31``) would otherwise hide every later
-    change; zero timestamps sort first and never win.
-    """
-    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
-    stamps = staged.select(F.explode(F.array("created_at", "updated_at")).alias("stamp"))
-    row = stamps.filter((F.col("stamp") <= now) & (F.col("stamp") > ZERO_TIMESTAMP)).agg(
-        F.max("stamp").alias("mark")
-    ).first()
-    return row["mark"]
-
-
 def refresh_staged_statuses(
-    spark: SparkSession,
-    source: DataFrame,
-    staged: str,
-    *,
-    block_size: int = 10_000,
-    max_listed_blocks: int = 256,
+    spark: SparkSession, source: DataFrame, staged: str, *, block_size: int = 10_000
 ) -> DataFrame:
     """Bring the staged copy at ``staged`` up to date with ``source`` (the live ms_m_status).
 
-    Returns one row per block that was rewritten: (block, rows).
+    Returns one row per block that was rewritten: (block, rows), 0 rows for a block that is gone.
     """
-    source = conform(source, "ms_m_status")
-    current = read_parquet_or_empty(spark, staged, STAGED_SCHEMA)
-    mark = high_water_mark(current)
-    if mark is None:
-        fresh = source
-    else:
-        now = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
-
-        def recent(stamp: str) -> Column:
-            return (F.col(stamp) > mark) & (F.col(stamp) <= now)
-
-        changed = source.filter(recent("updated_at") | recent("created_at"))
-        changed_blocks = changed.select(
-            _block(F.col("member_id"), block_size).alias("block")
-        ).distinct()
-        listed = [r.block for r in changed_blocks.limit(max_listed_blocks + 1).collect()]
-        if not listed:
-            return spark.createDataFrame([], "block bigint, rows bigint")
-        if len(listed) <= max_listed_blocks:
-            # Few blocks: range predicates that the source evaluates itself.
-            fresh = source.filter(_in_blocks(listed, block_size))
-        else:
-            # Many blocks: a distributed semi-join, never a huge predicate or driver-side list.
-            fresh = source.join(
-                changed_blocks,
-                _block(source["member_id"], block_size).eqNullSafe(changed_blocks["block"]),
-                "left_semi",
-            )
-    rows = fresh.withColumn("block", _block(F.col("member_id"), block_size))
-    rows = rows.checkpoint(eager=True)
-    _write(rows, staged)
-    return rows.groupBy("block").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    source = _with_block(source, block_size)
+    copy = read_parquet_or_empty(spark, staged, STAGED_SCHEMA).filter("present")
+    now, before = _summaries(source, "now"), _summaries(copy, "before")
+    changed = (
+        now.join(before, now["block"].eqNullSafe(before["block"]), "full_outer")
+        .filter(~F.col("now").eqNullSafe(F.col("before")))
+        .select(F.coalesce(now["block"], before["block"]).alias("changed"), F.col("now").isNull().alias("gone"))
+    ).checkpoint(eager=True)
+    kept = changed.filter("not gone")
+    fresh = source.join(kept, source["block"].eqNullSafe(kept["changed"]), "left_semi")
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in MS_M_STATUS.fields]
+    gone = changed.filter("gone").select(*empty, F.lit(False).alias("present"), F.col("changed").alias("block"))
+    rows = fresh.unionByName(gone).checkpoint(eager=True)
+    if not rows.isEmpty():
+        _write(rows, staged)
+    return rows.groupBy("block").agg(F.count_if("present").cast("long").alias("rows"))
 
 
 def read_staged_statuses(spark: SparkSession, staged: str) -> DataFrame:
     """The staged status table in its declared columns."""
-    return read_parquet_or_empty(spark, staged, STAGED_SCHEMA).drop("block")
+    return read_parquet_or_empty(spark, staged, STAGED_SCHEMA).filter("present").drop("present", "block")

@@ -93,7 +93,7 @@ def read_jdbc_tables(
 ) -> MembershipTables:
     """Read all seven tables and conform them to their declared types.
 
-    The database reports no table sizes to Spark, so by default the lookups are counted once
+    The database results no table sizes to Spark, so by default the lookups are counted once
     and marked for broadcast when small (see ``broadcast_small_lookups``).
     """
     frames = {

@@ -101,7 +101,7 @@ def _cast_to_declared(column: str, source: T.DataType, target: T.DataType, table
         if isinstance(source, T.DateType):
             return F.date_format(c, "yyyy-MM-dd")
         if isinstance(source, (T.TimestampType, T.TimestampNTZType)):
-            return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            return c.cast("string")  # with the fraction of a second, if there is one
         if isinstance(source, (T.CharType, T.VarcharType)):
             return c.cast("string")
     elif isinstance(target, (T.LongType, T.IntegerType)):

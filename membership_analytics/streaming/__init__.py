@@ -1 +1 @@
-"""Structured Streaming versions of the count reports and of the nested member histories."""
+"""Structured Streaming versions of the count results and of the nested member histories."""

@@ -1,4 +1,4 @@
-"""Keeping the count reports up to date while new rows arrive.
+"""Keeping the count results up to date while new rows arrive.
 
 Each report is a Structured Streaming aggregation over the fact rows as they land, joined with the
 static lookups. Running counts live in the query's state store under its checkpoint, so a query

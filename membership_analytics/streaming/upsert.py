@@ -118,19 +118,21 @@ def _write(rows: DataFrame, table: str) -> None:
 
 
 def initialize_history_table(tables: MembershipTables, table: str, *, buckets: int) -> None:
-    """Create the table with one row and empty histories per member, if it does not exist yet."""
-    spark = tables.spark
-    existing = read_parquet_or_empty(spark, table, TABLE_SCHEMA)
-    if not existing.isEmpty():
-        return
-    rows = tables.members.select(
+    """Add a row with empty histories for every member that the table lacks.
+
+    This completes a table whose first write was stopped, and takes in members added later.
+    """
+    existing = read_parquet_or_empty(tables.spark, table, TABLE_SCHEMA).select("id")
+    rows = tables.members.join(existing, "id", "left_anti").select(
         "id",
         F.lit(-1).cast("long").alias("applied_batch"),
         F.array().cast(T.ArrayType(STATUS_ENTRY)).alias("status_entries"),
         F.array().cast(T.ArrayType(TITLE_ENTRY)).alias("title_entries"),
         bucket_of(F.col("id"), buckets).alias("bucket"),
     )
-    _write(rows, table)
+    rows = rows.checkpoint(eager=True)
+    if not rows.isEmpty():
+        rows.write.mode("append").partitionBy("bucket").parquet(table)
 
 
 def merge_batch(

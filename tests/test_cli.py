@@ -7,7 +7,7 @@ import json
 from membership_analytics.__main__ import JOB_NAMES, main
 
 
-def test_job_names_cover_the_reports():
+def test_job_names_cover_the_results():
     for name in ("subscription_counts", "lapsed_counts", "titles_by_year", "integrity_audit"):
         assert name in JOB_NAMES
 
@@ -24,7 +24,7 @@ def test_job_and_run(spark, sf0001, scratch, capsys):
         "lapsed_counts",
     }
     assert main(["run", sf0001, scratch + "/strict", "--strict"]) == 2
-    grid = spark.read.parquet(f"{scratch}/reports/titles_by_year")
+    grid = spark.read.parquet(f"{scratch}/results/titles_by_year")
     assert grid.agg({"year": "max"}).first()[0] == 2020
     doc = spark.read.text(f"{scratch}/documents/report=titles_by_year").first().value
     assert list(json.loads(doc))[-1] == "2020"

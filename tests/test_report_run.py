@@ -9,18 +9,18 @@ import pytest
 
 from membership_analytics import operators as ops
 from membership_analytics.operators import export
-from membership_analytics.plans.report_run import IntegrityError, run_reports
+from membership_analytics.plans.report_run import IntegrityError, run_all_results
 from tests.fixtures import AS_OF_YEAR, GOLDEN_ROWS, build_tables
 
 
 def test_run_writes_four_documents_and_replaces_them(spark, scratch):
     tables = build_tables(spark)
     for _ in range(2):
-        docs = {r.report: json.loads(r.document) for r in run_reports(tables, scratch, as_of_year=AS_OF_YEAR, strict=True).collect()}
+        docs = {r.report: json.loads(r.document) for r in run_all_results(tables, scratch, as_of_year=AS_OF_YEAR, strict=True).collect()}
     assert set(docs) == {"subscription_counts", "active_subscription_counts", "titles_by_year", "lapsed_counts"}
     assert docs["lapsed_counts"] == json.loads(export.rows_json(tables).filter("report = 'lapsed_counts'").first().json)
     assert docs["titles_by_year"] == json.loads(export.titles_by_year_json(tables, as_of_year=AS_OF_YEAR).first().json)
-    written = spark.read.parquet(f"{scratch}/reports/subscription_counts")
+    written = spark.read.parquet(f"{scratch}/results/subscription_counts")
     assert written.count() == ops.subscription_counts(tables).count()
     assert spark.read.text(f"{scratch}/documents").count() == 4
 
@@ -29,9 +29,9 @@ def test_strict_run_refuses_bad_rows_and_writes_nothing(spark, scratch):
     tables = build_tables(spark, fn_m_subscription=GOLDEN_ROWS["fn_m_subscription"] + [(1, 77)])
     target = os.path.join(scratch, "out")
     with pytest.raises(IntegrityError):
-        run_reports(tables, target, as_of_year=AS_OF_YEAR, strict=True)
+        run_all_results(tables, target, as_of_year=AS_OF_YEAR, strict=True)
     assert not os.path.exists(target)
-    docs = {r.report: json.loads(r.document) for r in run_reports(tables, target, as_of_year=AS_OF_YEAR).collect()}
+    docs = {r.report: json.loads(r.document) for r in run_all_results(tables, target, as_of_year=AS_OF_YEAR).collect()}
     assert docs["subscription_counts"]["Rows"][0] == {"Subscription": None, "Count": 1}
 
 
@@ -50,11 +50,11 @@ def test_run_from_a_staged_copy_gives_the_same_documents(spark, scratch):
     tables = build_tables(spark)
     direct = {
         r.report: json.loads(r.document)
-        for r in run_reports(tables, f"{scratch}/direct", as_of_year=AS_OF_YEAR).collect()
+        for r in run_all_results(tables, f"{scratch}/direct", as_of_year=AS_OF_YEAR).collect()
     }
     staged = {
         r.report: json.loads(r.document)
-        for r in run_reports(
+        for r in run_all_results(
             tables, f"{scratch}/staged", as_of_year=AS_OF_YEAR, stage_folder=f"{scratch}/copy"
         ).collect()
     }

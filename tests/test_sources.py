@@ -66,10 +66,8 @@ def test_incremental_refresh_brings_staged_copy_level_with_source(spark, tables_
     cutoff = "2022-06-01 00:00:00"
     later = (F.col("updated_at") >= cutoff) | (F.col("created_at") >= cutoff)
     stage_statuses(source.filter(~F.coalesce(later, F.lit(False))), scratch, block_size=500)
-    refreshed = refresh_staged_statuses(
-        spark, source, scratch, block_size=500, max_listed_blocks=4
-    ).collect()
-    assert len(refreshed) > 4, "rows after the cutoff must touch many blocks (semi-join path)"
+    refreshed = refresh_staged_statuses(spark, source, scratch, block_size=500).collect()
+    assert len(refreshed) > 4, "rows after the cutoff must touch many blocks"
     assert Counter(spark_rows(read_staged_statuses(spark, scratch))) == Counter(spark_rows(source))
 
     # Nothing new: nothing is rewritten.
@@ -145,3 +143,18 @@ def test_missing_table_files_fail_on_use(spark, scratch):
     tables = read_parquet_tables(spark, scratch)
     with pytest.raises(Exception):
         tables.members.columns
+
+
+def test_incremental_refresh_finds_changes_whatever_their_stamps(spark, tables_odd, tmp_path):
+    """Rows made up for the test: moved, deleted, backdated, and changed without a new stamp."""
+    source = tables_odd.ms_m_status.filter("member_id is not null").limit(40).checkpoint()
+    staged = str(tmp_path / "staged")
+    refresh_staged_statuses(spark, source, staged, block_size=5)
+    one, two = [r.member_id for r in source.select("member_id").distinct().orderBy("member_id").limit(2).collect()]
+    moved = source.withColumn("member_id", F.when(F.col("member_id") == one, 10_000_000).otherwise(F.col("member_id")))
+    deleted = moved.filter(F.col("member_id") != two)
+    backdated = deleted.union(deleted.limit(1).withColumn("created_at", F.lit("1999-01-01 00:00:00")))
+    silent = backdated.withColumn("comment", F.lit("changed"))
+    for now in (moved, deleted, backdated, silent, source):
+        refresh_staged_statuses(spark, now, staged, block_size=5)
+        assert Counter(spark_rows(read_staged_statuses(spark, staged))) == Counter(spark_rows(now))

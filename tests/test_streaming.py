@@ -1,14 +1,15 @@
-"""Streaming reports: fed in several landings of files, stopped and restarted on the same
+"""Streaming results: fed in several landings of files, stopped and restarted on the same
 checkpoint, each ends equal to its batch report over all rows, with no row counted twice."""
 
 from __future__ import annotations
 
 from collections import Counter
 
+from membership_analytics.plans import jobs
 from membership_analytics import operators as ops
 from membership_analytics.schemas import TABLE_SCHEMAS
 from membership_analytics.streaming import counts, upsert
-from tests.compare import plain, spark_rows
+from tests.compare import assert_same_rows, plain, spark_rows
 from membership_analytics.storage import read_parquet_or_empty
 
 
@@ -150,3 +151,31 @@ def test_title_year_counts_stream_restart(spark, tables_odd, scratch):
         _stream(spark, "ms_m_title", landing), tables_odd, output=out, checkpoint=ck
     )
     assert _counter(spark.read.parquet(out)) == _counter(ops.title_year_counts(tables_odd))
+
+
+def test_stream_jobs_read_tables_of_several_files_and_notice_replaced_ones(spark, tables_odd, tmp_path):
+    folder = str(tmp_path)
+    for name, df in tables_odd.items():
+        df.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    pairs = [
+        (jobs.subscription_counts_stream, jobs.subscription_counts),
+        (jobs.lapsed_counts_stream, jobs.lapsed_counts),
+        (jobs.title_year_counts_stream, jobs.title_year_counts),
+        (jobs.member_histories_upsert, jobs.member_histories),
+    ]
+    for stream, batch in pairs:
+        assert_same_rows(spark_rows(stream(spark, folder)), spark_rows(batch(spark, folder)))
+    tables_odd.fn_m_subscription.limit(50).write.mode("overwrite").parquet(f"{folder}/fn_m_subscription.parquet")
+    fewer = spark_rows(jobs.subscription_counts(spark, folder))
+    assert_same_rows(spark_rows(jobs.subscription_counts_stream(spark, folder)), fewer)
+
+
+def test_history_table_is_completed_at_every_start(spark, tables_odd, tmp_path):
+    table = str(tmp_path / "table")
+    upsert.initialize_history_table(tables_odd, table, buckets=4)
+    whole = sorted(r.id for r in upsert.read_history_table(spark, table).collect())
+    kept = str(tmp_path / "kept")  # as a first write leaves it that was stopped before two buckets
+    spark.read.parquet(table).filter("bucket < 2").write.partitionBy("bucket").parquet(kept)
+    upsert.initialize_history_table(tables_odd, kept, buckets=4)
+    assert sorted(r.id for r in upsert.read_history_table(spark, kept).collect()) == whole
+    assert whole == sorted(r.id for r in tables_odd.members.collect())
