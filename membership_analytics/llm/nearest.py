@@ -37,8 +37,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: st
     rows = rows.where("vec_id is not null and size(v) > 0").groupBy("vec_id").agg(F.min("v").alias("v"), F.max("asks").alias("asks"))
     total, queries = rows.agg(F.count("*"), F.count_if("asks")).first()
     row_tiles, query_tiles = max(1, -(-total // TILE_ROWS)), max(1, -(-queries // TILE_QUERIES))
-    deal = lambda tiles: F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")
-    every = lambda tiles: F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    deal = lambda tiles: F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")
+    every = lambda tiles: F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     asked = rows.where("asks").select("vec_id", "v", F.lit(True).alias("asks"), deal(query_tiles).alias("q"), every(row_tiles).alias("r"))
     asked = asked.union(rows.select("vec_id", "v", F.lit(False), every(query_tiles), deal(row_tiles)))
     tiles = asked.groupBy("q", "r", F.size("v").alias("width"))

@@ -62,7 +62,7 @@ def _opened(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _record(page_id, url, html: bytes, digest: str, refers_to) -> bytes:
-    named = lambda i: f"<urn:page:{i}>"
+    named = lambda i: f"<urn:page:{i}>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     block = http + (html if refers_to is None else b"")
     head = {
@@ -135,7 +135,7 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
 def _parsed(record: bytes) -> tuple:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    number = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
+    number = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
     digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["WARC-Payload-Length"])
     payload = None
     if fields["WARC-Type"] == "response":

@@ -14,7 +14,7 @@ def plain_budgets(tree, budget, weights, level=0):
     """Divides ``budget`` again and again among the children that still have room."""
     if not isinstance(tree, dict):
         return {(): min(budget, tree)}
-    room = lambda t: sum(map(room, t.values())) if isinstance(t, dict) else t
+    room = lambda t: sum(map(room, t.values())) if isinstance(t, dict) else t
     given = dict.fromkeys(tree, 0.0)
     left = min(budget, room(tree))
     while left > 1e-9:
