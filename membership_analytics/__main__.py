@@ -1,9 +1,10 @@
 """Command line: run the membership results or a single job against a folder of tables.
 
-    python -m membership_analytics run TABLES OUTPUT [--as-of-year Y] [--strict]
+    python -m membership_analytics run TABLES OUTPUT [--as-of-year Y] [--strict] [--partitions N]
     python -m membership_analytics job NAME TABLES [--show N]
 
-``TABLES`` holds the seven tables as ``<table>.parquet``. Outputs and checkpoints go to
+``TABLES`` holds the seven tables as ``<table>.parquet``; for ``run`` it may be the JDBC address of
+the live database instead, which is then copied once and read from that copy. Outputs and checkpoints go to
 ``OUTPUT`` (for ``run``) or under ``spark.checkpoint.dir`` (for jobs that write).
 """
 
@@ -15,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from membership_analytics.plans import jobs
-from membership_analytics.plans.report_run import IntegrityError, run_all_results
+from membership_analytics.plans.report_run import IntegrityError, run_all_results, run_from_database
 from membership_analytics.session import apply_recommended_settings
 from membership_analytics.sources.tables import read_parquet_tables
 
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("--as-of-year", type=int, default=None)
     run.add_argument("--strict", action="store_true")
+    run.add_argument("--partitions", type=int, default=1, help="parallel reads per large database table")
     job = commands.add_parser("job", help="run one job and print its rows")
     job.add_argument("name", choices=JOB_NAMES)
     job.add_argument("tables")
@@ -43,12 +45,14 @@ def main(argv: list[str] | None = None) -> int:
     apply_recommended_settings(spark)
     if args.command == "run":
         try:
-            documents = run_all_results(
-                read_parquet_tables(spark, args.tables),
-                args.output,
-                as_of_year=args.as_of_year,
-                strict=args.strict,
-            )
+            options = {"as_of_year": args.as_of_year, "strict": args.strict}
+            if args.tables.startswith("jdbc:"):
+                documents = run_from_database(
+                    spark, args.tables, args.output, partitions=args.partitions, **options
+                )
+            else:
+                tables = read_parquet_tables(spark, args.tables)
+                documents = run_all_results(tables, args.output, **options)
         except IntegrityError as err:
             print(f"refused: {err}", file=sys.stderr)
             return 2

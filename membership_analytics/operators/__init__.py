@@ -18,7 +18,11 @@ from membership_analytics.operators.lapses import (
     lapsed_statuses,
     lapses_by_title_held,
 )
-from membership_analytics.operators.statuses import current_status_counts, reinstatements_by_year
+from membership_analytics.operators.statuses import (
+    current_status_counts,
+    reinstatements_by_year,
+    statuses_after_lapse,
+)
 from membership_analytics.operators.subscriptions import (
     active_members,
     active_subscription_counts,
@@ -27,6 +31,10 @@ from membership_analytics.operators.subscriptions import (
     subscription_counts,
     subscriptions_by_title,
 )
+from membership_analytics.operators.terms import (
+    membership_movement_by_year,
+    subscription_counts_as_of,
+)
 from membership_analytics.operators.titles import (
     REPORTED_TITLES,
     oldest_title_year,
@@ -55,11 +63,14 @@ __all__ = [
     "member_histories",
     "member_ids",
     "member_lookup",
+    "membership_movement_by_year",
     "oldest_title_year",
     "reinstatements_by_year",
     "status_history",
     "status_year_counts",
+    "statuses_after_lapse",
     "subscription_counts",
+    "subscription_counts_as_of",
     "subscriptions_by_title",
     "title_catalog",
     "title_history",

@@ -81,8 +81,11 @@ def integrity_audit(
         .when(~F.col("has_name"), "missing_name")
         .when(is_malformed_date(day_text(created)), "malformed_date")
     )
+    # Only the members of these few rows need their titles looked up.
+    undated_lapses = tables.ms_m_status.filter(lapse_candidate).select("member_id")
     title_holders = (
         current_titles(tables, excluded_title=excluded_title)
+        .join(undated_lapses, "member_id", "left_semi")
         .select("member_id", F.lit(True).alias("holds_title"))
         .distinct()
     )

@@ -43,6 +43,10 @@ def clean_history_dates(tables: MembershipTables) -> DataFrame:
     )
 
 
+def _of_known_members(rows: DataFrame, tables: MembershipTables) -> DataFrame:
+    return rows.join(_known_members(tables), "member_id", "left_semi")
+
+
 def status_history(tables: MembershipTables, *, ordered: bool = True) -> DataFrame:
     """Dated, named status events of known members.
 
@@ -51,14 +55,18 @@ def status_history(tables: MembershipTables, *, ordered: bool = True) -> DataFra
     split even one very busy member over several tasks.
     """
     tables.prefetch("members", "ms_m_status", "ms_status")
+    out = _of_known_members(_status_events(tables), tables)
+    return out.orderBy("member_id", "created_at", "id") if ordered else out
+
+
+def _status_events(tables: MembershipTables) -> DataFrame:
     events = (
         tables.ms_m_status.select("member_id", "ms_status_id", "created_at")
         .withColumn("date", usable_date(day_text(F.col("created_at"))))
         .filter(F.col("date").isNotNull())
-        .join(_known_members(tables), "member_id", "left_semi")
     )
     lookup = _lookup(tables.ms_status)
-    out = events.join(lookup, events.ms_status_id == lookup.lookup_id, "left").select(
+    return events.join(lookup, events.ms_status_id == lookup.lookup_id, "left").select(
         "member_id",
         "created_at",
         "date",
@@ -66,7 +74,6 @@ def status_history(tables: MembershipTables, *, ordered: bool = True) -> DataFra
         F.col("ms_status_id").alias("id"),
         "name",
     )
-    return out.orderBy("member_id", "created_at", "id") if ordered else out
 
 
 def title_history(tables: MembershipTables, *, ordered: bool = True) -> DataFrame:
@@ -75,21 +82,24 @@ def title_history(tables: MembershipTables, *, ordered: bool = True) -> DataFram
     Columns: member_id, date, year, id, name; with ``ordered``, sorted by member_id, date, id.
     """
     tables.prefetch("members", "ms_m_title", "ms_title")
+    out = _of_known_members(_title_grants(tables), tables)
+    return out.orderBy("member_id", "date", "id") if ordered else out
+
+
+def _title_grants(tables: MembershipTables) -> DataFrame:
     grants = (
         tables.ms_m_title.select("member_id", "ms_title_id", "granted_on")
         .withColumn("date", usable_date(F.col("granted_on")))
         .filter(F.col("date").isNotNull())
-        .join(_known_members(tables), "member_id", "left_semi")
     )
     lookup = _lookup(tables.ms_title)
-    out = grants.join(lookup, grants.ms_title_id == lookup.lookup_id, "left").select(
+    return grants.join(lookup, grants.ms_title_id == lookup.lookup_id, "left").select(
         "member_id",
         "date",
         F.year("date").alias("year"),
         F.col("ms_title_id").alias("id"),
         "name",
     )
-    return out.orderBy("member_id", "date", "id") if ordered else out
 
 
 def _id_set(ids: DataFrame | Iterable[int], spark) -> DataFrame:
@@ -123,16 +133,22 @@ def _nested(history: DataFrame, sort_keys: list[str], column: str) -> DataFrame:
     """Collect each member's events into one array ordered by ``sort_keys``.
 
     The events are collected with their sort keys in front, sorted as structs, and the keys are
-    then dropped. ``collect_list`` keeps every row, so a map-side partial aggregate would shrink
-    nothing and only serialize array buffers: the rows are shuffled by member as they are and
-    collected once (measured about a quarter faster).
+    then dropped. Each year of a member is collected and sorted by itself, so that a member with a
+    large share of all events keeps many tasks busy; the years, whose order is that of the dates,
+    are then strung together. ``collect_list`` keeps every row, so a map-side partial aggregate
+    would shrink nothing: the rows are shuffled as they are.
     """
     keyed = F.struct(
         *[F.col(k).alias(f"k{i}") for i, k in enumerate(sort_keys)],
         _event(F.col("date"), F.col("year"), F.col("id"), F.col("name")).alias("event"),
     )
-    return history.repartition("member_id").groupBy("member_id").agg(
-        F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["event"]).alias(column)
+    years = history.repartition("member_id", "year").groupBy("member_id", "year").agg(
+        F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["event"]).alias("events")
+    )
+    # No two structs share a year, so the arrays behind it are never compared.
+    ordered = F.array_sort(F.collect_list(F.struct("year", "events")))
+    return years.repartition("member_id").groupBy("member_id").agg(
+        F.flatten(F.transform(ordered, lambda x: x["events"])).alias(column)
     )
 
 
@@ -143,10 +159,9 @@ def member_histories(tables: MembershipTables) -> DataFrame:
     member without rows gets empty arrays. Columns: id, status_history, title_history.
     """
     tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
-    statuses = _nested(
-        status_history(tables, ordered=False), ["created_at", "id"], "status_history"
-    )
-    titles = _nested(title_history(tables, ordered=False), ["date", "id"], "title_history")
+    # Rows of unknown members fall away in the joins below, so they need no join of their own.
+    statuses = _nested(_status_events(tables), ["created_at", "id"], "status_history")
+    titles = _nested(_title_grants(tables), ["date", "id"], "title_history")
     empty = F.array().cast(EVENT_ARRAY)
     return (
         tables.members.select(F.col("id").alias("member_id"))

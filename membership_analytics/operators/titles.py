@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membership_analytics.functions.dates import as_of_year_column, usable_date
@@ -78,24 +78,32 @@ def titles_by_year(
 ) -> DataFrame:
     """Grants per (year, listed title) from the first grant year to ``as_of_year``, zeros included.
 
-    The year by title grid is generated from one row (``sequence`` then ``posexplode``), not by a
-    join, and the per-cell counts come from the already aggregated ``title_year_counts``. Ordered
-    by year, then list position. Columns: year, title, count.
+    The grants are read and counted once: ``title_year_counts`` is gathered into one row that holds
+    the first year and a map of the listed cells (at most years times listed titles), and the year
+    by title grid is generated from that row. Ordered by year, then list position. Columns: year,
+    title, count.
     """
-    counts = title_year_counts(tables)
-    grid = (
-        _first_year(counts, as_of_year)
-        .select(F.explode(F.sequence("year", "as_of_year")).alias("year"))
-        .select("year", F.posexplode(F.array(*[F.lit(t) for t in titles])).alias("pos", "title"))
+    as_of = as_of_year_column(as_of_year)
+    listed = F.col("title").isin(*titles) & (F.col("year") <= as_of)
+    cell = F.struct(_cell(F.col("year"), F.col("title")).alias("cell"), F.col("count"))
+    gathered = title_year_counts(tables).agg(
+        F.min("year").alias("first"),
+        F.map_from_entries(F.collect_list(F.when(listed, cell))).alias("counts"),
+    )
+    first = F.least(F.coalesce("first", as_of), as_of).cast("int")
+    cells = gathered.select(F.explode(F.sequence(first, as_of)).alias("year"), "counts").select(
+        "year", "counts", F.posexplode(F.array(*[F.lit(t) for t in titles])).alias("pos", "title")
     )
-    cells = grid.join(counts, ["year", "title"], "left")
+    found = F.try_element_at("counts", _cell(F.col("year"), F.col("title")))
+    cells = cells.select("year", "pos", "title", F.coalesce(found, F.lit(0)).alias("count"))
     if ordered:
         cells = cells.orderBy("year", "pos")
-    return cells.select(
-        F.col("year").cast("int"),
-        "title",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-    )
+    return cells.select(F.col("year").cast("int"), "title", F.col("count").cast("long"))
+
+
+def _cell(year: Column, title: Column) -> Column:
+    """A text that names one cell of the grid."""
+    return F.concat_ws(" ", year.cast("string"), title)
 
 
 def titles_by_year_wide(

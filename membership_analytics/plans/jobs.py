@@ -100,6 +100,19 @@ def reinstatements_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return ops.reinstatements_by_year(read_parquet_tables(spark, folder))
 
 
+def statuses_after_lapse(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.statuses_after_lapse(read_parquet_tables(spark, folder))
+
+
+def subscription_counts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    terms = spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet")
+    return ops.subscription_counts_as_of(terms, read_parquet_tables(spark, folder).fn_subscription)
+
+
+def membership_movement_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.membership_movement_by_year(spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet"))
+
+
 def clean_history_dates(spark: SparkSession, folder: str) -> DataFrame:
     return ops.clean_history_dates(read_parquet_tables(spark, folder))
 

@@ -13,10 +13,11 @@ the run before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membership_analytics.operators.audit import audit_summary, integrity_audit
@@ -31,8 +32,9 @@ from membership_analytics.operators.subscriptions import (
     subscription_counts,
 )
 from membership_analytics.operators.titles import titles_by_year
-from membership_analytics.sources.snapshot import stage_snapshot
-from membership_analytics.sources.tables import MembershipTables, read_parquet_tables
+from membership_analytics.sources.jdbc import LIVE_TABLE_NAMES, read_jdbc_tables
+from membership_analytics.sources.snapshot import read_snapshot, stage_snapshot
+from membership_analytics.sources.tables import MembershipTables
 
 REPORTS = ("subscription_counts", "active_subscription_counts", "titles_by_year", "lapsed_counts")
 
@@ -58,7 +60,7 @@ def run_all_results(
     out = output_folder.rstrip("/")
     if stage_folder is not None:
         stage_snapshot(tables, stage_folder)
-        tables = read_parquet_tables(spark, stage_folder, layout="{folder}/{table}")
+        tables = read_snapshot(spark, stage_folder)
 
     tables.prefetch()
     # The summary (a few rows per table and problem) is computed once and checkpointed; the
@@ -103,3 +105,36 @@ def run_all_results(
     return spark.read.text(f"{out}/documents").select(
         "report", F.col("value").alias("document")
     )
+
+
+def run_from_database(
+    spark: SparkSession,
+    url: str,
+    output_folder: str,
+    *,
+    stage_folder: str | None = None,
+    table_names: Mapping[str, str] = LIVE_TABLE_NAMES,
+    properties: Mapping[str, str] | None = None,
+    partitions: int = 1,
+    quote: str = "",
+    as_of_year: int | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The whole run on a live database: its tables are read once, into a Parquet snapshot in
+    ``stage_folder`` (default: ``snapshots`` under the output), and all results come from that copy."""
+    live = read_jdbc_tables(
+        spark,
+        url,
+        table_names=table_names,
+        properties=properties,
+        partitions=partitions,
+        quote=quote,
+        broadcast_lookups=False,  # the live tables are only copied, never joined
+    )
+    return run_all_results(
+        live,
+        output_folder,
+        as_of_year=as_of_year,
+        strict=strict,
+        stage_folder=stage_folder or f"{output_folder.rstrip('/')}/snapshots",
+    )

@@ -5,9 +5,11 @@ tables, ``id`` for members); Spark's range predicates give the lowest range the
 is NULL as well, so every row is read exactly once. The lookups are read whole.
 
 Zero dates: MySQL drivers turn ``0000-00-00`` into NULL or an error unless the column is read as
-text. Pass ``text_expression="CAST({column} AS CHAR)"`` so that date columns are selected as the
-stored text; the same applies to keeping ``TINYINT(1)`` flags numeric (``tinyInt1isBit=false`` in
-the connection properties).
+text, and ``TINYINT(1)`` flags into booleans. For MySQL and MariaDB addresses date columns are
+therefore selected as text and flags kept numeric by default; for another database that needs it,
+pass a ``text_expression`` such as ``"CAST({column} AS CHAR)"``.
+
+Table names: ``table_names`` says what the database calls a table, where it differs.
 """
 
 from __future__ import annotations
@@ -32,10 +34,23 @@ RANGE_COLUMNS = {
 }
 DATE_COLUMNS = {"created_at", "updated_at", "granted_on"}
 
+# What the live membership database calls its tables, where that differs from the names used here.
+LIVE_TABLE_NAMES = {"members": "member"}
+
+MYSQL_TEXT = "CAST({column} AS CHAR)"
+
+
+def _is_mysql(url: str) -> bool:
+    return url.lower().startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
 
-def _source(table: str, quote: str, text_expression: str | None) -> str:
+def table_source(
+    table: str, *, stored_as: str | None = None, quote: str = "", text_expression: str | None = None
+) -> str:
+    """What to read for ``table``: its name in the database, or a query that selects dates as text."""
+    stored_as = stored_as or table
     if text_expression is None:
-        return table
+        return stored_as
     columns = []
     for field in TABLE_SCHEMAS[table].fields:
         name = f"{quote}{field.name}{quote}"
@@ -43,7 +58,7 @@ def _source(table: str, quote: str, text_expression: str | None) -> str:
             columns.append(f"{text_expression.format(column=name)} AS {name}")
         else:
             columns.append(name)
-    return f"(SELECT {', '.join(columns)} FROM {table}) AS {table}_src"
+    return f"(SELECT {', '.join(columns)} FROM {stored_as}) AS {table}_src"
 
 
 def read_jdbc_table(
@@ -51,6 +66,7 @@ def read_jdbc_table(
     url: str,
     table: str,
     *,
+    stored_as: str | None = None,
     properties: Mapping[str, str] | None = None,
     partitions: int = 1,
     quote: str = "",
@@ -58,13 +74,17 @@ def read_jdbc_table(
 ) -> DataFrame:
     """Read one membership table, in ``partitions`` parallel ranges when it is a large one."""
     props = dict(properties or {})
-    source = _source(table, quote, text_expression)
+    if _is_mysql(url):
+        props.setdefault("tinyInt1isBit", "false")
+        text_expression = text_expression or MYSQL_TEXT
+    stored_as = stored_as or table
+    source = table_source(table, stored_as=stored_as, quote=quote, text_expression=text_expression)
     column = RANGE_COLUMNS.get(table)
     if column is None or partitions <= 1:
         return spark.read.jdbc(url, source, properties=props)
     quoted = f"{quote}{column}{quote}"
     bounds = spark.read.jdbc(
-        url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) AS {table}_bounds",
+        url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {stored_as}) AS {table}_bounds",
         properties=props,
     ).first()
     low, high = bounds[0], bounds[1]
@@ -85,6 +105,7 @@ def read_jdbc_tables(
     spark: SparkSession,
     url: str,
     *,
+    table_names: Mapping[str, str] | None = None,
     properties: Mapping[str, str] | None = None,
     partitions: int = 1,
     quote: str = "",
@@ -93,7 +114,7 @@ def read_jdbc_tables(
 ) -> MembershipTables:
     """Read all seven tables and conform them to their declared types.
 
-    The database results no table sizes to Spark, so by default the lookups are counted once
+    The database gives no table sizes to Spark, so by default the lookups are counted once
     and marked for broadcast when small (see ``broadcast_small_lookups``).
     """
     frames = {
@@ -101,6 +122,7 @@ def read_jdbc_tables(
             spark,
             url,
             t,
+            stored_as=(table_names or {}).get(t),
             properties=properties,
             partitions=partitions,
             quote=quote,

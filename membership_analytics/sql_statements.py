@@ -1,5 +1,5 @@
 """SQL statements of the queries: for each query whose result plain SQL can state, a DuckDB-dialect
-statement over the seven tables (registered as views under their own names) that returns the
+statement over the stored tables (registered as views under their own names) that returns the
 same rows.
 
 The statements live as ``.sql`` files next to the module that implements the query. They are a
@@ -43,6 +43,9 @@ _LOCATIONS = {
     "current_status_counts": "operators",
     "reinstatements_by_year": "operators",
     "subscriptions_by_title": "operators",
+    "statuses_after_lapse": "operators",
+    "subscription_counts_as_of": "operators",
+    "membership_movement_by_year": "operators",
 }
 
 # Statements written over other queries' results, which are inlined as named subqueries.
@@ -64,7 +67,7 @@ def _read(package: str, name: str) -> str:
 
 
 def statement(name: str) -> str:
-    """The SQL statement of query ``name``, reading the seven tables only."""
+    """The SQL statement of query ``name``, reading the stored tables only."""
     if name in _LOCATIONS:
         return _read(_LOCATIONS[name], name)
     package, bases = DERIVED[name]

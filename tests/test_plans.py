@@ -62,6 +62,13 @@ def test_status_filter_of_returns_reaches_the_scan(tables_sf0001, capsys):
     assert "ReadSchema: struct<member_id:bigint,ms_status_id:bigint,created_at:string>" in plan
 
 
+@pytest.mark.parametrize("build", [ops.titles_by_year, ops.titles_by_year_wide, export.titles_by_year_json])
+def test_title_grants_are_read_once(build, tables_sf0001, capsys):
+    plan = _plan(build(tables_sf0001), capsys)
+    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "ms_m_title" in line]
+    assert len(scans) == 1
+
+
 def test_lookup_joins_are_broadcast(tables_sf0001, capsys):
     plan = _plan(ops.subscription_counts(tables_sf0001), capsys)
     assert "BroadcastHashJoin LeftOuter" in plan

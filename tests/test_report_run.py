@@ -10,6 +10,7 @@ import pytest
 from membership_analytics import operators as ops
 from membership_analytics.operators import export
 from membership_analytics.plans.report_run import IntegrityError, run_all_results
+from membership_analytics.sources.snapshot import read_snapshot
 from tests.fixtures import AS_OF_YEAR, GOLDEN_ROWS, build_tables
 
 
@@ -59,4 +60,4 @@ def test_run_from_a_staged_copy_gives_the_same_documents(spark, scratch):
         ).collect()
     }
     assert staged == direct
-    assert spark.read.parquet(f"{scratch}/copy/ms_m_status").count() == len(GOLDEN_ROWS["ms_m_status"])
+    assert read_snapshot(spark, f"{scratch}/copy").ms_m_status.count() == len(GOLDEN_ROWS["ms_m_status"])

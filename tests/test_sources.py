@@ -6,13 +6,15 @@ import contextlib
 import datetime as dt
 import io
 import uuid
-from decimal import Decimal
 from collections import Counter
+from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from membership_analytics import operators as ops
+from membership_analytics.plans import report_run
 from membership_analytics.schemas import MS_M_STATUS, TABLE_NAMES
 from membership_analytics.sources import SchemaMismatch, conform, read_parquet_tables, table_row_counts
 from membership_analytics.sources.incremental import (
@@ -20,8 +22,13 @@ from membership_analytics.sources.incremental import (
     refresh_staged_statuses,
     stage_statuses,
 )
-from membership_analytics.sources.jdbc import read_jdbc_tables
-from membership_analytics.sources.snapshot import stage_snapshot
+from membership_analytics.sources.jdbc import (
+    MYSQL_TEXT,
+    read_jdbc_table,
+    read_jdbc_tables,
+    table_source,
+)
+from membership_analytics.sources.snapshot import read_snapshot, stage_snapshot
 from tests.compare import spark_rows
 
 
@@ -52,15 +59,55 @@ def test_conform_rejects_missing_and_uncastable_columns(spark):
         conform(spark.createDataFrame([(1.5,)], "id double"), "members")
 
 
-def test_snapshot_replaces_on_rerun(spark, tables_sf0001, scratch):
+def test_newest_complete_snapshot_is_current(spark, tables_sf0001, scratch):
     expected = {name: df.count() for name, df in tables_sf0001.items()}
     for _ in range(2):
         counts = dict(spark_rows(stage_snapshot(tables_sf0001, scratch)))
         assert counts == expected
-    copy = read_parquet_tables(spark, scratch, layout="{folder}/{table}")
+    copy = read_snapshot(spark, scratch)
     assert Counter(spark_rows(copy.ms_m_status)) == Counter(spark_rows(tables_sf0001.ms_m_status))
 
 
+def test_unfinished_snapshot_never_becomes_current(spark, tables_sf0001, scratch):
+    stage_snapshot(tables_sf0001, scratch)
+    fails = tables_sf0001.ms_m_title.withColumn("current", F.raise_error(F.lit("connection lost")).cast("int"))
+    fewer = tables_sf0001.replace(members=tables_sf0001.members.limit(1), ms_m_title=fails)
+    with pytest.raises(Exception, match="connection lost"):
+        stage_snapshot(fewer, scratch)
+    assert read_snapshot(spark, scratch).members.count() == tables_sf0001.members.count()
+
+
+def test_database_queries_use_stored_names_and_text_dates():
+    assert table_source("members", stored_as="member") == "member"
+    assert table_source("ms_m_title", quote="`", text_expression=MYSQL_TEXT) == (
+        "(SELECT `member_id`, `ms_title_id`, CAST(`granted_on` AS CHAR) AS `granted_on`, `current` "
+        "FROM ms_m_title) AS ms_m_title_src"
+    )
+
+
+def test_mysql_addresses_read_dates_as_text_and_flags_as_numbers():
+    spark = Mock()
+    read_jdbc_table(spark, "jdbc:mysql://db/register", "ms_title", stored_as="title")
+    (url, source), options = spark.read.jdbc.call_args
+    assert source == "(SELECT id, name FROM title) AS ms_title_src"
+    assert options["properties"] == {"tinyInt1isBit": "false"}
+    read_jdbc_table(spark, "jdbc:postgresql://db/register", "ms_title")
+    (url, source), options = spark.read.jdbc.call_args
+    assert source == "ms_title" and options["properties"] == {}
+
+
+def test_live_run_reads_the_database_once(spark, tables_sf0001, scratch, monkeypatch):
+    # The Parquet tables stand in for a database; only the reading is replaced.
+    asked = []
+    monkeypatch.setattr(
+        report_run, "read_jdbc_tables", lambda *a, **options: asked.append(options) or tables_sf0001
+    )
+    documents = report_run.run_from_database(spark, "jdbc:mysql://db/register", scratch, as_of_year=2024)
+    assert documents.count() == 4
+    assert [o["table_names"] for o in asked] == [{"members": "member"}]
+    assert read_snapshot(spark, f"{scratch}/snapshots").members.count() == tables_sf0001.members.count()
+
+
 def test_incremental_refresh_brings_staged_copy_level_with_source(spark, tables_odd, scratch):
     source = tables_odd.ms_m_status
     cutoff = "2022-06-01 00:00:00"

@@ -33,6 +33,7 @@ CASES = {
     "subscriptions_by_title": (ops.subscriptions_by_title, False),
     "current_status_counts": (ops.current_status_counts, False),
     "reinstatements_by_year": (ops.reinstatements_by_year, False),
+    "statuses_after_lapse": (ops.statuses_after_lapse, False),
     "member_ids": (ops.member_ids, False),
     "title_catalog": (ops.title_catalog, False),
     "clean_history_dates": (ops.clean_history_dates, False),
