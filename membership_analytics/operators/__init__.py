@@ -20,7 +20,9 @@ from membership_analytics.operators.lapses import (
 )
 from membership_analytics.operators.statuses import (
     current_status_counts,
+    lapse_risk,
     reinstatements_by_year,
+    status_counts_by_year_end,
     statuses_after_lapse,
 )
 from membership_analytics.operators.subscriptions import (
@@ -33,12 +35,14 @@ from membership_analytics.operators.subscriptions import (
 )
 from membership_analytics.operators.terms import (
     membership_movement_by_year,
+    register_reconciliation,
     subscription_counts_as_of,
 )
 from membership_analytics.operators.titles import (
     REPORTED_TITLES,
     oldest_title_year,
     title_catalog,
+    title_progression,
     title_year_counts,
     titles_by_year,
     titles_by_year_wide,
@@ -55,6 +59,7 @@ __all__ = [
     "current_titles",
     "integrity_audit",
     "labelled_subscriptions",
+    "lapse_risk",
     "lapsed_counts",
     "lapsed_counts_ci",
     "lapsed_members",
@@ -65,7 +70,9 @@ __all__ = [
     "member_lookup",
     "membership_movement_by_year",
     "oldest_title_year",
+    "register_reconciliation",
     "reinstatements_by_year",
+    "status_counts_by_year_end",
     "status_history",
     "status_year_counts",
     "statuses_after_lapse",
@@ -74,6 +81,7 @@ __all__ = [
     "subscriptions_by_title",
     "title_catalog",
     "title_history",
+    "title_progression",
     "title_year_counts",
     "titles_by_year",
     "titles_by_year_wide",

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from membership_analytics.functions.dates import ZERO_DATE, as_of_year_column, usable_date
+from membership_analytics.operators.lapses import LAPSED_STATUS_ID
+from membership_analytics.operators.subscriptions import ACTIVE_STATUS_ID
+from membership_analytics.sources.tables import MembershipTables
 
 
 def _dated(terms: DataFrame) -> DataFrame:
@@ -24,6 +27,11 @@ def _dated(terms: DataFrame) -> DataFrame:
     return dated.filter(F.col("first").isNotNull() & (endless | F.col("last").isNotNull()))
 
 
+def _in_force(terms: DataFrame, as_of_date: dt.date | None) -> DataFrame:
+    day = F.current_date() if as_of_date is None else F.lit(as_of_date)
+    return _dated(terms).filter((F.col("first") <= day) & (F.col("last").isNull() | (F.col("last") >= day)))
+
+
 def subscription_counts_as_of(
     terms: DataFrame, subscriptions: DataFrame, *, as_of_date: dt.date | None = None
 ) -> DataFrame:
@@ -32,9 +40,7 @@ def subscription_counts_as_of(
     Rows are counted, not members. Types sharing a name stay apart; terms without a known type form
     one row without id and name. Columns: subscription_id, subscription, count.
     """
-    day = F.current_date() if as_of_date is None else F.lit(as_of_date)
-    in_force = (F.col("first") <= day) & (F.col("last").isNull() | (F.col("last") >= day))
-    per_type = _dated(terms).filter(in_force).groupBy("fn_subscription_id").agg(F.count("*").alias("n"))
+    per_type = _in_force(terms, as_of_date).groupBy("fn_subscription_id").agg(F.count("*").alias("n"))
     types = subscriptions.select(F.col("id").alias("subscription_id"), F.col("name").alias("subscription"))
     return (
         per_type.join(types, per_type.fn_subscription_id == types.subscription_id, "left")
@@ -95,3 +101,40 @@ def membership_movement_by_year(terms: DataFrame, *, as_of_year: int | None = No
         F.lag("leaving", 1, 0).over(by_year).alias("left_members"),
         "closing",
     )
+
+
+def register_reconciliation(
+    tables: MembershipTables, terms: DataFrame, *, as_of_date: dt.date | None = None
+) -> DataFrame:
+    """Members whose status contradicts the subscription terms they hold on ``as_of_date`` (default: today).
+
+    ``active_without_subscription``: an active and current status row, but no term in force.
+    ``lapsed_with_subscription``: now lapsed and not active, but with a term in force.
+    ``unknown_member``: a term in force for a number that the member table lacks. The first two apply to
+    such numbers too. The three tables meet in one grouping by member, each reduced to a row per member
+    before the shuffle. Columns: member_id, problem, terms (number in force).
+    """
+    tables.prefetch("members", "ms_m_status")
+    status = F.col("ms_status_id")
+    facts = (
+        tables.ms_m_status.filter((F.col("current") == 1) & status.isin(ACTIVE_STATUS_ID, LAPSED_STATUS_ID))
+        .select(
+            "member_id",
+            F.lit(0).alias("term"),
+            F.coalesce((status == ACTIVE_STATUS_ID) & (F.col("active") == 1), F.lit(False)).alias("active"),
+            (status == LAPSED_STATUS_ID).alias("lapsed"),
+            F.lit(False).alias("known"),
+        )
+        .union(_in_force(terms, as_of_date).select("member_id", F.lit(1), F.lit(False), F.lit(False), F.lit(False)))
+        .union(tables.members.select("id", F.lit(0), F.lit(False), F.lit(False), F.lit(True)))
+        .filter(F.col("member_id").isNotNull())
+    )
+    members = facts.groupBy("member_id").agg(
+        F.sum("term").alias("terms"), *[F.max(c).alias(c) for c in ("active", "lapsed", "known")]
+    )
+    problems = F.array(
+        F.when(F.expr("active AND terms = 0"), F.lit("active_without_subscription")),
+        F.when(F.expr("lapsed AND NOT active AND terms > 0"), F.lit("lapsed_with_subscription")),
+        F.when(F.expr("NOT known AND terms > 0"), F.lit("unknown_member")),
+    )
+    return members.select("member_id", F.explode(F.array_compact(problems)).alias("problem"), "terms")

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from membership_analytics.functions.dates import as_of_year_column, usable_date
-from membership_analytics.operators.history import count_per_year_and_name
+from membership_analytics.operators.history import clean_history_dates, count_per_year_and_name
 from membership_analytics.sources.tables import MembershipTables
 
 # The membership grades shown by the report, in the order of its columns.
@@ -115,3 +115,43 @@ def titles_by_year_wide(
     """The same report with one row per year and one column per listed title."""
     long = titles_by_year(tables, titles=titles, as_of_year=as_of_year, ordered=False)
     return long.groupBy("year").pivot("title", list(titles)).agg(F.sum("count")).orderBy("year")
+
+
+def title_progression(tables: MembershipTables) -> DataFrame:
+    """How many members move from one title to another, and how long they take.
+
+    A member's date for a title is that of its earliest grant; titles are told apart by name. Each pair
+    of titles counts the members whose date for ``from_title`` is before that for ``to_title``. Grants
+    are reduced to one row per member and title before a member's titles meet, and members to one row
+    per pair and number of days before the median. Columns: from_title, to_title, members, share (of the
+    members ever granted ``from_title``), median_days.
+    """
+    tables.prefetch("members", "ms_m_title", "ms_title")
+    names = tables.ms_title.filter(F.col("name").isNotNull()).select(F.col("id").alias("ms_title_id"), "name")
+    held = (
+        clean_history_dates(tables)
+        .join(names, "ms_title_id")
+        .groupBy("member_id", "name")
+        .agg(F.min("date").alias("date"))
+        .join(tables.members.select(F.col("id").alias("member_id")), "member_id", "left_semi")
+        .groupBy("member_id")
+        .agg(F.collect_list(F.struct("name", "date")).alias("titles"))
+    )
+    pairs = held.select("titles", F.inline("titles").alias("from_title", "since")).select(
+        "from_title", "since", F.inline("titles").alias("to_title", "date")
+    )
+    same = F.col("from_title") == F.col("to_title")  # stands for all members with the title
+    per_day = (
+        pairs.filter(same | (F.col("since") < F.col("date")))
+        .groupBy("from_title", "to_title", F.date_diff("date", "since").alias("days"))
+        .agg(F.count("*").alias("n"))
+    )
+    moves = per_day.groupBy("from_title", "to_title").agg(
+        F.sum("n").alias("members"), F.percentile("days", 0.5, F.col("n")).alias("median_days")
+    )
+    holders = F.max(F.when(same, F.col("members"))).over(Window.partitionBy("from_title"))
+    return (
+        moves.withColumn("share", F.col("members") / holders)
+        .filter(~same)
+        .select("from_title", "to_title", "members", "share", "median_days")
+    )

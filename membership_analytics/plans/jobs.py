@@ -19,7 +19,7 @@ from membership_analytics.sources.snapshot import stage_snapshot
 from membership_analytics.sources.tables import read_parquet_tables, table_row_counts
 from membership_analytics.storage import read_parquet_or_empty, shared_folder, source_tag
 from membership_analytics.streaming import counts as stream_counts
-from membership_analytics.streaming import upsert
+from membership_analytics.streaming import changes, upsert
 
 
 # Layout version of the state each writing job keeps (stream checkpoints, the history table).
@@ -113,6 +113,23 @@ def membership_movement_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return ops.membership_movement_by_year(spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet"))
 
 
+def register_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    terms = spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet")
+    return ops.register_reconciliation(read_parquet_tables(spark, folder), terms)
+
+
+def status_counts_by_year_end(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.status_counts_by_year_end(read_parquet_tables(spark, folder))
+
+
+def lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.lapse_risk(read_parquet_tables(spark, folder))
+
+
+def title_progression(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.title_progression(read_parquet_tables(spark, folder))
+
+
 def clean_history_dates(spark: SparkSession, folder: str) -> DataFrame:
     return ops.clean_history_dates(read_parquet_tables(spark, folder))
 
@@ -272,3 +289,10 @@ def member_histories_upsert(spark: SparkSession, folder: str) -> DataFrame:
         buckets=16,
     )
     return upsert.read_history_table(spark, f"{work}/table")
+
+
+def status_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
+    work = _stream_work(spark, folder, "status_changes_merge", ["ms_m_status_change"], [])
+    log = changes.read_change_stream(spark, f"{folder}/ms_m_status_change.parque[t]")
+    changes.status_changes_merge(log, table=f"{work}/table", checkpoint=f"{work}/checkpoint", buckets=16)
+    return changes.read_status_copy(spark, f"{work}/table")

@@ -49,6 +49,16 @@ MS_M_TITLE = T.StructType(
     ]
 )
 
+# The log of changes to the rows of ms_m_status: a higher change_id is a later change of row_id.
+STATUS_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("row_id", T.LongType()),
+        T.StructField("deleted", T.IntegerType()),
+        *MS_M_STATUS.fields,
+    ]
+)
+
 # Table name -> declared schema, in the order the tables are listed everywhere else.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "members": MEMBERS,

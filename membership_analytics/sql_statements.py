@@ -46,6 +46,10 @@ _LOCATIONS = {
     "statuses_after_lapse": "operators",
     "subscription_counts_as_of": "operators",
     "membership_movement_by_year": "operators",
+    "register_reconciliation": "operators",
+    "status_counts_by_year_end": "operators",
+    "title_progression": "operators",
+    "status_changes_merge": "streaming",
 }
 
 # Statements written over other queries' results, which are inlined as named subqueries.
