@@ -21,9 +21,16 @@ from membership_analytics.storage import shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language; fills in the language where it is missing."""
-    found = detect_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drops documents without letters and gives all others the language that their text is in.
+
+    The languages are learned from the documents' own ``lang``, which is right for most of them. If none
+    has one, there is no language to tell and ``lang`` stays null.
+    """
+    model = train_languages(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = detect_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

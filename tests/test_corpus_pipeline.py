@@ -1,0 +1,30 @@
+"""Stages of the corpus pipeline on small tables."""
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+SYLLABLES = {"aa": "ka to mi ru sen ol".split(), "bb": "schu berg ter ein ach".split()}
+
+
+def prose(dice, lang, words=80):
+    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randrange(1, 4))) for _ in range(words))
+
+
+def rows_of(texts):
+    return [(i, text, lang, "web1", len(text)) for i, (text, lang) in enumerate(texts)]
+
+
+def test_language_follows_the_text(spark):
+    dice = random.Random(1)
+    rows = rows_of([(prose(dice, lang), lang) for lang in ["aa", "bb"] * 30])
+    rows += [(100, prose(dice, "aa"), "bb", "web1", 0), (101, prose(dice, "bb"), None, "web1", 0), (102, "12 - 34", "aa", "web1", 0)]
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert found == {i: lang for i, _, lang, *_ in rows[:60]} | {100: "aa", 101: "bb"}
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None, "web1", 0), (2, "слова", None, "web1", 0), (3, "12 - 34", None, "web1", 0), (4, None, None, "web1", 0)]
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (2, None)]
