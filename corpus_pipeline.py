@@ -53,9 +53,12 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Chooses four fifths of the words so that languages and sources come near their target weights."""
-    found = mix_sources(with_domain(docs), ["domain", "lang", "source"], {"lang": LANGUAGE_WEIGHTS}, share=0.8, max_epochs=1)
-    return found.where("copies > 0").select(docs.columns)
+    """Brings languages and sources near their target weights, with one row per copy of a document.
+
+    Every document of the largest language stays; languages and sources short of text are repeated.
+    """
+    found = mix_sources(with_domain(docs), ["domain", "lang", "source"], {"lang": LANGUAGE_WEIGHTS}, whole="lang")
+    return found.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def mix_sources(
     seed: int = 0,
     doc_id: str = "doc_id",
     text: str = "text",
+    whole: str | None = None,
 ) -> DataFrame:
     """``docs`` with ``copies``: how often the mixture has each document (0: not at all).
 
@@ -35,6 +36,9 @@ def mix_sources(
     every document for each whole epoch, and of the epoch begun the first documents, in an order that
     ``seed`` and the epoch's number shuffle, whose words fit the budget.
 
+    With ``whole``, one of the levels, ``share`` is not used: the mixture gets the fewest words with
+    which every document of that level's largest value is in it at least once.
+
     Null names count as empty names, null texts have no words; documents without words follow the
     same order. Rows repeated under one number stand together. A column ``copies`` is replaced.
     """
@@ -43,7 +47,8 @@ def mix_sources(
     words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     narrow = settled(docs.select(F.col(doc_id).alias("doc_id"), *tree, words.alias("words")))
     leaves = narrow.groupBy(names).agg(F.sum("words").alias("supply"))
-    leaves = _budgets(leaves, names, levels, weights or {}, share, max_epochs)
+    given = _least_whole(leaves, names, levels, weights or {}, whole, max_epochs) if whole else leaves.agg((F.sum("supply") * share).alias("given"))
+    leaves = _budgets(leaves, names, levels, weights or {}, given, max_epochs)
     epochs = F.when(F.col("supply") > 0, F.floor(F.col("budget") / F.col("supply"))).otherwise(0)
     leaves = settled(leaves.withColumn("epochs", epochs).withColumn("rest", F.col("budget") - F.col("epochs") * F.col("supply")))
     small = leaves.count() <= BROADCAST_LEAVES
@@ -55,10 +60,9 @@ def mix_sources(
     return joined.select("row", copies.cast("int").alias("copies")).select("row.*", "copies")
 
 
-def _budgets(leaves: DataFrame, names: list[str], levels: Sequence[str], weights: dict, share: float, max_epochs: int) -> DataFrame:
-    """Leaves with ``budget``: the root's budget filled into the tree like water into vessels."""
+def _budgets(leaves: DataFrame, names: list[str], levels: Sequence[str], weights: dict, budgets: DataFrame, max_epochs: int) -> DataFrame:
+    """Leaves with ``budget``: the root's budget, a row ``given``, filled into the tree like water into vessels."""
     room = (F.col("supply") * max_epochs).alias("room")
-    budgets = leaves.agg((F.sum("supply") * share).alias("given"))
     for depth, (name, level) in enumerate(zip(names, levels)):
         parent = names[:depth]
         nodes = leaves.select(*names, room).groupBy(names[: depth + 1]).agg(F.sum("room").cast("double").alias("room"))
@@ -76,6 +80,20 @@ def _budgets(leaves: DataFrame, names: list[str], levels: Sequence[str], weights
     return leaves.join(budgets, names).withColumn("budget", F.floor(F.col("given") + 1e-6)).drop("given")
 
 
+def _least_whole(leaves: DataFrame, names: list[str], levels: Sequence[str], weights: dict, whole: str, max_epochs: int) -> DataFrame:
+    """The least root's budget that fills every leaf below the largest value of a level once."""
+    name = names[levels.index(whole)]
+    largest = leaves.groupBy(name).agg(F.sum("supply").alias("supply")).orderBy(F.desc("supply"), name).first()
+    needed = F.when(F.col(name) == (largest[0] if largest else None), F.col("supply")).otherwise(0)
+    nodes = leaves.select(*names, (F.col("supply") * max_epochs).cast("double").alias("room"), needed.cast("double").alias("given"))
+    for depth in reversed(range(len(names))):
+        parent, weight = names[:depth], _weight(names[depth], weights.get(levels[depth], {}))
+        water = F.max(F.try_divide("given", weight)).over(Window.partitionBy(*parent or [F.lit(0)]))
+        nodes = nodes.withColumn("water", water).withColumn("given", F.least("room", weight * F.col("water")))
+        nodes = nodes.groupBy(parent).agg(F.sum("room").alias("room"), F.sum("given").alias("given"))
+    return nodes.select((F.col("given") * (1 + 1e-12)).alias("given"))  # rounding must not cost a word
+
+
 def _weight(name: str, weights: dict[str, float]) -> Column:
     if not weights:
         return F.lit(1.0)

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -28,3 +29,12 @@ def test_documents_stay_when_no_language_is_known(spark):
     rows = [(1, "some words", None, "web1", 0), (2, "слова", None, "web1", 0), (3, "12 - 34", None, "web1", 0), (4, None, None, "web1", 0)]
     found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (2, None)]
+
+
+def test_mixture_repeats_what_is_short_of_text(spark):
+    rows = [(i, "w " * 10, "en", f"web{i % 3}", 20) for i in range(600)]
+    rows += [(1000 + i, "w " * 10, "es", f"web{i % 3}", 20) for i in range(90)] + [(2000 + i, "w " * 10, "de", "web1", 20) for i in range(60)]
+    found = corpus_pipeline.target_mixture(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    times = Counter(r.doc_id for r in found)
+    assert [times[i] for i in range(600)] == [1] * 600
+    assert Counter(r.lang for r in found) == {"en": 600, "es": 300, "de": 240}  # weights 4 : 2 : 2, at most four copies
