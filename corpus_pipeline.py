@@ -34,12 +34,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest number of each group of near duplicates.
+    """Keeps one document of each group of near duplicates: that with the smallest number.
 
-    Of rows repeated under one number one stays; rows without a number, which nothing could refer to, go.
+    Texts are told apart by number and text together, so different texts under one number, and texts
+    without a number, are documents of their own; those without a number come last in their group.
     """
-    first = simhash_groups(docs, shingle_words=4, max_bits=4).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    key = F.xxhash64("doc_id", "text")
+    groups = simhash_groups(docs.select(key.alias("doc_id"), "text"), shingle_words=4, max_bits=4).select(F.col("doc_id").alias("key"), "component_id")
+    numbers = docs.select(key.alias("key"), "doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = numbers.join(groups.distinct(), "key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return docs.withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

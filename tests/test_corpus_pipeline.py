@@ -38,3 +38,12 @@ def test_mixture_repeats_what_is_short_of_text(spark):
     times = Counter(r.doc_id for r in found)
     assert [times[i] for i in range(600)] == [1] * 600
     assert Counter(r.lang for r in found) == {"en": 600, "es": 300, "de": 240}  # weights 4 : 2 : 2, at most four copies
+
+
+def test_near_duplicates_are_told_apart_by_text(spark):
+    dice = random.Random(2)
+    a, b, c, d = (prose(dice, "aa", 400) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, b), (None, c), (None, d), (None, a), (3, d)]
+    table = spark.createDataFrame([(i, text, "aa", "web1", len(text)) for i, text in rows], SCHEMA)
+    found = corpus_pipeline.no_near_duplicates(spark, table, "").collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter([(1, a), (1, b), (None, c), (3, d)])
