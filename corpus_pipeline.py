@@ -60,7 +60,7 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings languages and sources near their target weights, with one row per copy of a document.
 
-    Every document of the largest language stays; languages and sources short of text are repeated.
+    The largest language gets as many words as it has; languages and sources short of text are repeated.
     """
     found = mix_sources(with_domain(docs), ["domain", "lang", "source"], {"lang": LANGUAGE_WEIGHTS}, whole="lang")
     return found.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)

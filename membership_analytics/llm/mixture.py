@@ -37,7 +37,8 @@ def mix_sources(
     ``seed`` and the epoch's number shuffle, whose words fit the budget.
 
     With ``whole``, one of the levels, ``share`` is not used: the mixture gets the fewest words with
-    which every document of that level's largest value is in it at least once.
+    which that level's largest value has a budget of all its words. Levels below still divide that budget
+    by weight, so a large source may give way to repeated smaller ones.
 
     Null names count as empty names, null texts have no words; documents without words follow the
     same order. Rows repeated under one number stand together. A column ``copies`` is replaced.
@@ -81,12 +82,14 @@ def _budgets(leaves: DataFrame, names: list[str], levels: Sequence[str], weights
 
 
 def _least_whole(leaves: DataFrame, names: list[str], levels: Sequence[str], weights: dict, whole: str, max_epochs: int) -> DataFrame:
-    """The least root's budget that fills every leaf below the largest value of a level once."""
-    name = names[levels.index(whole)]
+    """The least root's budget that gives the largest value of a level as many words as it has."""
+    top = levels.index(whole) + 1
+    name = names[top - 1]
     largest = leaves.groupBy(name).agg(F.sum("supply").alias("supply")).orderBy(F.desc("supply"), name).first()
     needed = F.when(F.col(name) == (largest[0] if largest else None), F.col("supply")).otherwise(0)
     nodes = leaves.select(*names, (F.col("supply") * max_epochs).cast("double").alias("room"), needed.cast("double").alias("given"))
-    for depth in reversed(range(len(names))):
+    nodes = nodes.groupBy(names[:top]).agg(F.sum("room").alias("room"), F.sum("given").alias("given"))
+    for depth in reversed(range(top)):
         parent, weight = names[:depth], _weight(names[depth], weights.get(levels[depth], {}))
         water = F.max(F.try_divide("given", weight)).over(Window.partitionBy(*parent or [F.lit(0)]))
         nodes = nodes.withColumn("water", water).withColumn("given", F.least("room", weight * F.col("water")))
