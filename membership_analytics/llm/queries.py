@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from membership_analytics.llm.collocations import phrase_collocations
 from membership_analytics.llm.language import detect_languages, train_languages
 from membership_analytics.llm.likelihood import text_likelihood
 from membership_analytics.llm.mixture import mix_sources
@@ -115,3 +116,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document reads like trusted text: documents labelled good and not toxic."""
     trusted = _read(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return text_quality(_read(spark, folder, "documents"), trusted, keep=["doc_id", "lang"])
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of each language: phrases of up to five words found 100 times or more."""
+    return phrase_collocations(_read(spark, folder, "documents"))
