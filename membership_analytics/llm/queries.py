@@ -22,6 +22,7 @@ from membership_analytics.llm.passages import remove_repeated_passages
 from membership_analytics.llm.pieces import encode_pieces
 from membership_analytics.llm.quality import text_quality
 from membership_analytics.llm.simhash import simhash_groups
+from membership_analytics.llm.toxicity import learn_lexicon, score_toxicity
 from membership_analytics.llm.warc import new_archive_folder, read_archives, write_archives
 
 #: Share of each language in a training mixture, relative to the others (1 for any not named).
@@ -121,3 +122,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 best collocations of each language: phrases of up to five words found 100 times or more."""
     return phrase_collocations(_read(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four fifths of them."""
+    docs = _read(spark, folder, "documents")
+    labels = _read(spark, folder, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
+    found = score_toxicity(docs, learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id")), keep=["doc_id"])
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
