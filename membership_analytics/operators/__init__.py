@@ -18,6 +18,7 @@ from membership_analytics.operators.lapses import (
     lapsed_statuses,
     lapses_by_title_held,
 )
+from membership_analytics.operators.spells import double_billed_terms, membership_spells, retention_by_joining_year
 from membership_analytics.operators.statuses import (
     current_status_counts,
     lapse_risk,
@@ -47,6 +48,7 @@ from membership_analytics.operators.titles import (
     titles_by_year,
     titles_by_year_wide,
 )
+from membership_analytics.operators.versions import status_table_at, status_versions
 
 __all__ = [
     "REPORTED_TITLES",
@@ -57,6 +59,7 @@ __all__ = [
     "clean_history_dates",
     "current_status_counts",
     "current_titles",
+    "double_billed_terms",
     "integrity_audit",
     "labelled_subscriptions",
     "lapse_risk",
@@ -69,11 +72,15 @@ __all__ = [
     "member_ids",
     "member_lookup",
     "membership_movement_by_year",
+    "membership_spells",
     "oldest_title_year",
     "register_reconciliation",
     "reinstatements_by_year",
+    "retention_by_joining_year",
     "status_counts_by_year_end",
     "status_history",
+    "status_table_at",
+    "status_versions",
     "status_year_counts",
     "statuses_after_lapse",
     "subscription_counts",

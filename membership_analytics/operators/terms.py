@@ -18,7 +18,7 @@ from membership_analytics.operators.subscriptions import ACTIVE_STATUS_ID
 from membership_analytics.sources.tables import MembershipTables
 
 
-def _dated(terms: DataFrame) -> DataFrame:
+def dated_terms(terms: DataFrame) -> DataFrame:
     """Valid terms with ``first`` and ``last`` day as dates; ``last`` is NULL without an end."""
     endless = F.col("ends_on").isNull() | (F.col("ends_on") == ZERO_DATE)
     dated = terms.withColumn("first", usable_date(F.col("starts_on"))).withColumn(
@@ -29,7 +29,7 @@ def _dated(terms: DataFrame) -> DataFrame:
 
 def _in_force(terms: DataFrame, as_of_date: dt.date | None) -> DataFrame:
     day = F.current_date() if as_of_date is None else F.lit(as_of_date)
-    return _dated(terms).filter((F.col("first") <= day) & (F.col("last").isNull() | (F.col("last") >= day)))
+    return dated_terms(terms).filter((F.col("first") <= day) & (F.col("last").isNull() | (F.col("last") >= day)))
 
 
 def subscription_counts_as_of(
@@ -62,7 +62,7 @@ def membership_movement_by_year(terms: DataFrame, *, as_of_year: int | None = No
     ends_year = (F.month("last") == 12) & (F.dayofmonth("last") == 31)
     until = F.when(F.col("last").isNull(), as_of).otherwise(F.year("last") - F.when(ends_year, 0).otherwise(1))
     spans = (
-        _dated(terms)
+        dated_terms(terms)
         .filter(F.col("member_id").isNotNull())
         .select("member_id", F.year("first").alias("since"), F.least(until, as_of).alias("until"))
         .filter("since <= until")

@@ -105,17 +105,35 @@ def statuses_after_lapse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subscription_counts_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    terms = spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet")
-    return ops.subscription_counts_as_of(terms, read_parquet_tables(spark, folder).fn_subscription)
+    return ops.subscription_counts_as_of(_terms(spark, folder), read_parquet_tables(spark, folder).fn_subscription)
 
 
 def membership_movement_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.membership_movement_by_year(spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet"))
+    return ops.membership_movement_by_year(_terms(spark, folder))
+
+
+def _terms(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet")
+
+
+def membership_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.membership_spells(_terms(spark, folder))
+
+
+def double_billed_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.double_billed_terms(_terms(spark, folder))
+
+
+def retention_by_joining_year(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.retention_by_joining_year(_terms(spark, folder))
+
+
+def status_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.status_versions(spark.read.parquet(f"{folder}/ms_m_status_change.parquet"))
 
 
 def register_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    terms = spark.read.parquet(f"{folder}/fn_m_subscription_term.parquet")
-    return ops.register_reconciliation(read_parquet_tables(spark, folder), terms)
+    return ops.register_reconciliation(read_parquet_tables(spark, folder), _terms(spark, folder))
 
 
 def status_counts_by_year_end(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,12 +50,16 @@ _LOCATIONS = {
     "status_counts_by_year_end": "operators",
     "title_progression": "operators",
     "status_changes_merge": "streaming",
+    "membership_spells": "operators",
+    "double_billed_terms": "operators",
+    "status_versions": "operators",
 }
 
 # Statements written over other queries' results, which are inlined as named subqueries.
 DERIVED = {
     "audit_summary": ("operators", ("integrity_audit",)),
     "titles_by_year_wide": ("operators", ("titles_by_year",)),
+    "retention_by_joining_year": ("operators", ("membership_spells",)),
     "membership_report_run": ("plans", ("rows_json", "titles_by_year_json")),
 }
 
