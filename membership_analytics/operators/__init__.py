@@ -1,6 +1,7 @@
 """The report operators: pure functions from ``MembershipTables`` to DataFrames."""
 
 from membership_analytics.operators.audit import audit_summary, integrity_audit
+from membership_analytics.operators.forecasts import status_forecast, status_forecast_errors
 from membership_analytics.operators.history import (
     clean_history_dates,
     member_histories,
@@ -18,6 +19,9 @@ from membership_analytics.operators.lapses import (
     lapsed_statuses,
     lapses_by_title_held,
 )
+from membership_analytics.operators.months import SUMMARIES, add_month_summaries, members_over_months, month_range
+from membership_analytics.operators.paths import status_paths
+from membership_analytics.operators.register import member_register
 from membership_analytics.operators.spells import double_billed_terms, membership_spells, retention_by_joining_year
 from membership_analytics.operators.statuses import (
     current_status_counts,
@@ -48,13 +52,16 @@ from membership_analytics.operators.titles import (
     titles_by_year,
     titles_by_year_wide,
 )
+from membership_analytics.operators.totals import status_change_totals
 from membership_analytics.operators.versions import status_table_at, status_versions
 
 __all__ = [
     "REPORTED_TITLES",
+    "SUMMARIES",
     "active_members",
     "active_subscription_counts",
     "active_subscriptions",
+    "add_month_summaries",
     "audit_summary",
     "clean_history_dates",
     "current_status_counts",
@@ -71,14 +78,21 @@ __all__ = [
     "member_histories",
     "member_ids",
     "member_lookup",
+    "member_register",
+    "members_over_months",
     "membership_movement_by_year",
     "membership_spells",
+    "month_range",
     "oldest_title_year",
     "register_reconciliation",
     "reinstatements_by_year",
     "retention_by_joining_year",
+    "status_change_totals",
     "status_counts_by_year_end",
+    "status_forecast",
+    "status_forecast_errors",
     "status_history",
+    "status_paths",
     "status_table_at",
     "status_versions",
     "status_year_counts",

@@ -27,7 +27,7 @@ def dated_terms(terms: DataFrame) -> DataFrame:
     return dated.filter(F.col("first").isNotNull() & (endless | F.col("last").isNotNull()))
 
 
-def _in_force(terms: DataFrame, as_of_date: dt.date | None) -> DataFrame:
+def terms_in_force(terms: DataFrame, as_of_date: dt.date | None) -> DataFrame:
     day = F.current_date() if as_of_date is None else F.lit(as_of_date)
     return dated_terms(terms).filter((F.col("first") <= day) & (F.col("last").isNull() | (F.col("last") >= day)))
 
@@ -40,7 +40,7 @@ def subscription_counts_as_of(
     Rows are counted, not members. Types sharing a name stay apart; terms without a known type form
     one row without id and name. Columns: subscription_id, subscription, count.
     """
-    per_type = _in_force(terms, as_of_date).groupBy("fn_subscription_id").agg(F.count("*").alias("n"))
+    per_type = terms_in_force(terms, as_of_date).groupBy("fn_subscription_id").agg(F.count("*").alias("n"))
     types = subscriptions.select(F.col("id").alias("subscription_id"), F.col("name").alias("subscription"))
     return (
         per_type.join(types, per_type.fn_subscription_id == types.subscription_id, "left")
@@ -125,7 +125,7 @@ def register_reconciliation(
             (status == LAPSED_STATUS_ID).alias("lapsed"),
             F.lit(False).alias("known"),
         )
-        .union(_in_force(terms, as_of_date).select("member_id", F.lit(1), F.lit(False), F.lit(False), F.lit(False)))
+        .union(terms_in_force(terms, as_of_date).select("member_id", F.lit(1), F.lit(False), F.lit(False), F.lit(False)))
         .union(tables.members.select("id", F.lit(0), F.lit(False), F.lit(False), F.lit(True)))
         .filter(F.col("member_id").isNotNull())
     )

@@ -140,6 +140,33 @@ def status_counts_by_year_end(spark: SparkSession, folder: str) -> DataFrame:
     return ops.status_counts_by_year_end(read_parquet_tables(spark, folder))
 
 
+def status_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast; how far last year's would have been off is written beside it, in ``errors``."""
+    tables = read_parquet_tables(spark, folder)
+    ops.status_forecast_errors(tables).write.mode("overwrite").parquet(f"{_work(spark, folder, 'status_forecast')}/errors")
+    return ops.status_forecast(tables)
+
+
+def status_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.status_paths(read_parquet_tables(spark, folder))
+
+
+def status_change_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.status_change_totals(read_parquet_tables(spark, folder))
+
+
+def member_register(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.member_register(read_parquet_tables(spark, folder), _terms(spark, folder))
+
+
+def members_over_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Every span of the last 120 months; monthly summaries are kept until the terms change."""
+    summaries = f"{_stream_work(spark, folder, 'members_over_months', [], ['fn_m_subscription_term'])}/summaries"
+    months = ops.month_range(spark)
+    ops.add_month_summaries(_terms(spark, folder), summaries, months)
+    return ops.members_over_months(read_parquet_or_empty(spark, summaries, ops.SUMMARIES), months)
+
+
 def lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lapse_risk(read_parquet_tables(spark, folder))
 

@@ -53,6 +53,8 @@ _LOCATIONS = {
     "membership_spells": "operators",
     "double_billed_terms": "operators",
     "status_versions": "operators",
+    "status_change_totals": "operators",
+    "member_register": "operators",
 }
 
 # Statements written over other queries' results, which are inlined as named subqueries.
