@@ -40,7 +40,7 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def row_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut into runs of rows with about ``limit`` bytes of text (one longer text stays whole)."""
     for batch in batches:
         sizes = np.diff(text_buffer(batch.column(column))[1])
