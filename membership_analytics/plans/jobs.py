@@ -15,17 +15,19 @@ from pyspark.sql import types as T
 from membership_analytics import operators as ops
 from membership_analytics.operators import export
 from membership_analytics.plans.report_run import run_all_results
+from membership_analytics.sources.cleaning import load_clean_tables
 from membership_analytics.sources.snapshot import stage_snapshot
 from membership_analytics.sources.tables import read_parquet_tables, table_row_counts
 from membership_analytics.storage import read_parquet_or_empty, shared_folder, source_tag
 from membership_analytics.streaming import counts as stream_counts
-from membership_analytics.streaming import changes, upsert
+from membership_analytics.streaming import changes, lapses, upsert
+from membership_analytics.streaming.buckets import kept_bucket_count
 
 
 # Layout version of the state each writing job keeps (stream checkpoints, the history table).
 # Bump it when a job's state or output shape changes, so a rerun starts fresh instead of
 # resuming from state it can no longer read.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _work(spark: SparkSession, folder: str, job: str) -> str:
@@ -243,6 +245,11 @@ def membership_report_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_all_results(tables, _work(spark, folder, "membership_report_run"))
 
 
+def clean_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_parquet_tables(spark, folder)
+    return load_clean_tables(tables, _terms(spark, folder), _work(spark, folder, "clean_tables_load"))
+
+
 def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_parquet_tables(spark, folder)
     return stage_snapshot(tables, _work(spark, folder, "source_snapshot"))
@@ -322,6 +329,24 @@ def _published(spark: SparkSession, path: str, report: str) -> DataFrame:
     return read_parquet_or_empty(spark, path, stream_counts.COUNTS_SCHEMAS[report])
 
 
+def _buckets(spark: SparkSession, work: str, rows: DataFrame) -> int:
+    """Buckets for a stream's table, by the number of ``rows`` when it began (Parquet files know theirs)."""
+    return kept_bucket_count(spark, f"{work}/buckets", rows.count())
+
+
+def lapse_watch_stream(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_parquet_tables(spark, folder)
+    work = _stream_work(spark, folder, "lapse_watch_stream", ["ms_m_status"], ["members"])
+    lapses.watch_lapses(
+        _table_stream(spark, folder, "ms_m_status"),
+        tables.members,
+        table=f"{work}/table",
+        checkpoint=f"{work}/checkpoint",
+        buckets=_buckets(spark, work, tables.members),
+    )
+    return lapses.lapse_alerts(spark, f"{work}/table")
+
+
 def member_histories_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_parquet_tables(spark, folder)
     work = _stream_work(spark, folder, "member_histories_upsert", ["ms_m_status", "ms_m_title"], ["members", "ms_status", "ms_title"])
@@ -331,7 +356,7 @@ def member_histories_upsert(spark: SparkSession, folder: str) -> DataFrame:
         tables,
         table=f"{work}/table",
         checkpoint=f"{work}/checkpoint",
-        buckets=16,
+        buckets=_buckets(spark, work, tables.members),
     )
     return upsert.read_history_table(spark, f"{work}/table")
 
@@ -339,5 +364,6 @@ def member_histories_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def status_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
     work = _stream_work(spark, folder, "status_changes_merge", ["ms_m_status_change"], [])
     log = changes.read_change_stream(spark, f"{folder}/ms_m_status_change.parque[t]")
-    changes.status_changes_merge(log, table=f"{work}/table", checkpoint=f"{work}/checkpoint", buckets=16)
+    buckets = _buckets(spark, work, spark.read.parquet(f"{folder}/ms_m_status_change.parquet"))
+    changes.status_changes_merge(log, table=f"{work}/table", checkpoint=f"{work}/checkpoint", buckets=buckets)
     return changes.read_status_copy(spark, f"{work}/table")

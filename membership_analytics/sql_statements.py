@@ -50,6 +50,8 @@ _LOCATIONS = {
     "status_counts_by_year_end": "operators",
     "title_progression": "operators",
     "status_changes_merge": "streaming",
+    "lapse_watch_stream": "streaming",
+    "clean_tables_load": "sources",
     "membership_spells": "operators",
     "double_billed_terms": "operators",
     "status_versions": "operators",

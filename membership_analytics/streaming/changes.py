@@ -1,31 +1,17 @@
 """Keeping an exact copy of the status table from the log of its changes.
 
 The copy holds the latest change of every row, deletions included, so that an older change that arrives
-after a deletion is known to be older. It is split into buckets by a hash of the row id, and each bucket
-has two slots: a batch reads a bucket from the slot last written and writes the result to the other one.
-A write that is stopped halfway thus never harms what it was made from, and the batch can run again.
+after a deletion is known to be older.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from membership_analytics.schemas import STATUS_CHANGES
-from membership_analytics.storage import read_parquet_or_empty
-from membership_analytics.streaming.upsert import bucket_of
-
-TABLE_SCHEMA = T.StructType(
-    [
-        *STATUS_CHANGES.fields,
-        T.StructField("batch", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("slot", T.IntegerType()),
-    ]
-)
-
+from membership_analytics.streaming.buckets import merge_buckets, read_buckets
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change with the greatest ``change_id`` of each ``row_id``; columns as in the log."""
@@ -34,37 +20,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("row_id").agg(last).select("row_id", "last.*").select(*STATUS_CHANGES.names)
 
 
-def _slots(stored: DataFrame) -> DataFrame:
-    """The slot last written of each bucket: two numbers per bucket."""
-    return stored.groupBy("bucket").agg(F.max(F.struct("batch", "slot"))["slot"].alias("slot"))
-
-
 def merge_changes(batch: DataFrame, batch_id: int, table: str, *, buckets: int) -> None:
     """Bring the buckets that ``batch`` touches up to date. Running a batch again changes nothing."""
-    new = latest_changes(batch).withColumn("bucket", bucket_of(F.col("row_id"), buckets))
-    stored = read_parquet_or_empty(batch.sparkSession, table, TABLE_SCHEMA).filter(F.col("batch") < batch_id)
-    slots = _slots(stored)
-    touched = new.select("bucket").distinct()
-    kept = stored.join(F.broadcast(slots), ["bucket", "slot"], "left_semi").join(F.broadcast(touched), "bucket", "left_semi")
-    merged = latest_changes(kept.select(*STATUS_CHANGES.names).union(new.select(*STATUS_CHANGES.names)))
-    (
-        merged.withColumn("bucket", bucket_of(F.col("row_id"), buckets))
-        .join(F.broadcast(slots), "bucket", "left")
-        .withColumn("slot", F.coalesce(1 - F.col("slot"), F.lit(0)))
-        .withColumn("batch", F.lit(batch_id).cast("long"))
-        .select(*TABLE_SCHEMA.names)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "slot")
-        .parquet(table)
-    )
+    merge_buckets(latest_changes(batch), batch_id, table, STATUS_CHANGES, key="row_id", combine=latest_changes, buckets=buckets)
 
 
 def read_status_copy(spark: SparkSession, table: str) -> DataFrame:
     """The rows that stand: those whose latest change is no deletion (``deleted = 1``)."""
-    stored = read_parquet_or_empty(spark, table, TABLE_SCHEMA)
-    current = stored.join(F.broadcast(_slots(stored)), ["bucket", "slot"], "left_semi")
-    standing = current.filter(~F.coalesce(F.col("deleted") == 1, F.lit(False)))
+    standing = read_buckets(spark, table, STATUS_CHANGES).filter(~F.coalesce(F.col("deleted") == 1, F.lit(False)))
     return standing.select("row_id", "change_id", *[c for c in STATUS_CHANGES.names if c not in ("row_id", "change_id", "deleted")])
 
 

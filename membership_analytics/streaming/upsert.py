@@ -28,6 +28,7 @@ from membership_analytics.functions.dates import day_text, usable_date
 from membership_analytics.schemas import EVENT
 from membership_analytics.sources.tables import MembershipTables
 from membership_analytics.storage import read_parquet_or_empty
+from membership_analytics.streaming.buckets import bucket_of
 
 def _entry(sort_key: T.DataType) -> T.StructType:
     """A stored history entry: its sort keys (time, then id) in front of the event."""
@@ -53,10 +54,6 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def bucket_of(member_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(member_id), F.lit(buckets)).cast("int")
-
-
 def history_events(statuses: DataFrame, grants: DataFrame) -> DataFrame:
     """Both history streams (or tables) as one frame of dated events.
 
