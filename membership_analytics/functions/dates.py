@@ -3,7 +3,7 @@
 Dates arrive as the database's text. A history date is *usable* only when it is exactly a valid
 calendar date written ``yyyy-MM-dd``; the all-zero ``0000-00-00`` is the database's way of saying
 "no date" and is dropped without complaint, while anything else that fails to parse (zero month or
-day, a trailing time, a NULL) is a data problem the integrity audit results.
+day, a trailing time, a NULL) is a data problem that the integrity audit lists.
 """
 
 from __future__ import annotations

@@ -117,10 +117,10 @@ def member_lookup(tables: MembershipTables, ids: DataFrame | Iterable[int]) -> D
     collection of ids. Columns: member_id, history ('status' or 'title'), date, year, id, name.
     """
     tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
-    wanted = _id_set(ids, tables.spark)
+    wanted = _of_known_members(_id_set(ids, tables.spark), tables)
     columns = ["member_id", "history", "date", "year", "id", "name"]
-    statuses = status_history(tables, ordered=False).withColumn("history", F.lit("status"))
-    titles = title_history(tables, ordered=False).withColumn("history", F.lit("title"))
+    statuses = _status_events(tables).withColumn("history", F.lit("status"))
+    titles = _title_grants(tables).withColumn("history", F.lit("title"))
     both = statuses.select(*columns).unionByName(titles.select(*columns))
     return both.join(wanted, "member_id", "left_semi")
 

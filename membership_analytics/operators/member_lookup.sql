@@ -1,7 +1,7 @@
--- Status and title history rows of every member id found in either history table, restricted
--- to ids listed in members.
+-- Status and title history rows of the members who are lapsed now.
 WITH wanted AS (
-    SELECT member_id FROM ms_m_status UNION SELECT member_id FROM ms_m_title
+    SELECT member_id FROM ms_m_status
+    WHERE ms_status_id = 10004 AND current = 1 AND comment <> 'Initial data import'
 ), status_rows AS (
     SELECT s.member_id, 'status' AS history,
            CASE WHEN regexp_full_match(substr(s.created_at, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')

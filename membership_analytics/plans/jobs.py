@@ -16,6 +16,7 @@ from membership_analytics import operators as ops
 from membership_analytics.operators import export
 from membership_analytics.plans.report_run import run_all_results
 from membership_analytics.sources.cleaning import load_clean_tables
+from membership_analytics.sources.incremental import read_staged_statuses, refresh_staged_statuses
 from membership_analytics.sources.snapshot import stage_snapshot
 from membership_analytics.sources.tables import read_parquet_tables, table_row_counts
 from membership_analytics.storage import read_parquet_or_empty, shared_folder, source_tag
@@ -190,9 +191,9 @@ def title_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Histories of every known member, through the lookup of chosen members."""
+    """Histories of the members who are lapsed now, for those who will call them."""
     tables = read_parquet_tables(spark, folder)
-    return ops.member_lookup(tables, tables.members.select(F.col("id").alias("member_id")))
+    return ops.member_lookup(tables, ops.lapsed_statuses(tables).select("member_id"))
 
 
 def member_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,6 +256,13 @@ def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return stage_snapshot(tables, _work(spark, folder, "source_snapshot"))
 
 
+def status_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged copy of the status table, kept between runs, after replacing what has changed in the source."""
+    staged = f"{_work(spark, folder, 'status_snapshot_incremental')}/staged"
+    refresh_staged_statuses(spark, read_parquet_tables(spark, folder).ms_m_status, staged).collect()
+    return read_staged_statuses(spark, staged)
+
+
 FILES_SCHEMA = "generation int, path string, modificationTime timestamp, length bigint"
 
 

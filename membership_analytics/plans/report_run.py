@@ -36,7 +36,7 @@ from membership_analytics.sources.jdbc import LIVE_TABLE_NAMES, read_jdbc_tables
 from membership_analytics.sources.snapshot import read_snapshot, stage_snapshot
 from membership_analytics.sources.tables import MembershipTables
 
-REPORTS = ("subscription_counts", "active_subscription_counts", "titles_by_year", "lapsed_counts")
+RESULT_NAMES = ("subscription_counts", "active_subscription_counts", "titles_by_year", "lapsed_counts")
 
 
 class IntegrityError(RuntimeError):
@@ -87,7 +87,7 @@ def run_all_results(
 
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
         list(pool.map(write, built.items()))
-    written = {name: spark.read.parquet(f"{out}/results/{name}") for name in REPORTS}
+    written = {name: spark.read.parquet(f"{out}/results/{name}") for name in RESULT_NAMES}
 
     documents = [
         subscription_document(written["subscription_counts"]).withColumn(

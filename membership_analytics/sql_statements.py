@@ -14,6 +14,7 @@ from importlib import resources
 # Query name -> subpackage holding its .sql file.
 _LOCATIONS = {
     "load_tables": "sources",
+    "status_snapshot_incremental": "sources",
     "labelled_subscriptions": "operators",
     "subscription_counts": "operators",
     "active_members": "operators",

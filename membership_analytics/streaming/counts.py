@@ -1,8 +1,8 @@
 """Keeping the count results up to date while new rows arrive.
 
-Each report is a Structured Streaming aggregation over the fact rows as they land, joined with the
-static lookups. Running counts live in the query's state store under its checkpoint, so a query
-stopped at any point resumes where it left off without counting a row twice or missing one. After
+Each report adds up the fact rows as they land, joined with the static lookups. Running counts live
+under the query's checkpoint, so a query stopped at any point resumes where it left off without
+counting a row twice or missing one. After
 every micro-batch the complete current report is published by overwriting one Parquet table; a
 replayed batch republishes the same complete result, so publishing is idempotent. Nothing is
 dropped for arriving late: there is no watermark, and the state holds one entry per report cell
@@ -24,6 +24,7 @@ from membership_analytics.operators.lapses import current_titles, lapsed_statuse
 from membership_analytics.operators.subscriptions import counts_per_type
 from membership_analytics.schemas import TABLE_SCHEMAS
 from membership_analytics.sources.tables import MembershipTables, conform
+from membership_analytics.streaming.buckets import merge_buckets, read_buckets
 
 COUNTS_SCHEMAS = {
     "subscription_counts": T.StructType(
@@ -105,6 +106,48 @@ def _run(
     return query
 
 
+#: What is added up per report; its last column is the count.
+RUNNING_COUNTS = {
+    "lapsed_counts": COUNTS_SCHEMAS["lapsed_counts"],
+    "title_year_counts": T.StructType(
+        [T.StructField("year", T.IntegerType()), T.StructField("ms_title_id", T.LongType()), T.StructField("count", T.LongType())]
+    ),
+}
+
+
+def _run_adding(
+    rows: DataFrame,
+    report: str,
+    counted: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+    output: str,
+    checkpoint: str,
+    available_now: bool,
+    processing_time: str,
+) -> StreamingQuery:
+    """Add each batch's counts to running ones beside the checkpoint, and publish the whole report.
+
+    A batch is counted per member before members are looked up, so that a member with a large share of
+    all rows is a few rows in the join. A batch that runs again replaces what it added before.
+    """
+    schema, running = RUNNING_COUNTS[report], f"{checkpoint}/running_counts"
+    keys = schema.names[:-1]
+
+    def summed(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        merge_buckets(summed(counted(batch)), batch_id, running, schema, key=keys[0], combine=summed, buckets=1)
+        finish(read_buckets(batch.sparkSession, running, schema)).write.mode("overwrite").parquet(output)
+
+    writer = rows.writeStream.queryName(f"{report}_stream").option("checkpointLocation", checkpoint).foreachBatch(add)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def subscription_counts_stream(
     subscriptions: DataFrame,
     fn_subscription: DataFrame,
@@ -147,10 +190,6 @@ def lapsed_counts_stream(
     when the query starts; a query restarted after the title table changed uses the new ones for
     the rows that arrive from then on.
     """
-    streamed = tables.replace(ms_m_status=statuses)
-    lapsed = lapsed_statuses(streamed).select(
-        "member_id", year_number(F.col("updated_at")).alias("lapsed_year")
-    )
     # The static side is counted once and checkpointed to the shared folder, so micro-batches
     # join a small materialized table instead of re-reading every current grant each time.
     titles = (
@@ -159,20 +198,16 @@ def lapsed_counts_stream(
         .agg(F.count(F.lit(1)).alias("m"))
         .checkpoint(eager=True)
     )
-    counts = (
-        lapsed.join(titles, "member_id")
-        .groupBy("lapsed_year", "title")
-        .agg(F.sum("m").cast("long").alias("count"))
-    )
-    return _run(
-        counts,
-        "lapsed_counts_stream",
-        output,
-        checkpoint,
-        lambda batch: batch.select("lapsed_year", "title", "count"),
-        available_now,
-        processing_time,
-    )
+
+    def counted(batch: DataFrame) -> DataFrame:
+        per_member = (
+            lapsed_statuses(tables.replace(ms_m_status=batch))
+            .groupBy("member_id", year_number(F.col("updated_at")).alias("lapsed_year"))
+            .agg(F.count(F.lit(1)).alias("k"))
+        )
+        return per_member.join(titles, "member_id").select("lapsed_year", "title", (F.col("k") * F.col("m")).alias("count"))
+
+    return _run_adding(statuses, "lapsed_counts", counted, lambda sums: sums, output, checkpoint, available_now, processing_time)
 
 
 def title_year_counts_stream(
@@ -190,20 +225,17 @@ def title_year_counts_stream(
     arrive; the state counts per (year, title id) and each publish names and merges the ids.
     """
     known = tables.members.select(F.col("id").alias("member_id"))
-    dated = (
-        grants.select(
-            "member_id", "ms_title_id", F.year(usable_date(F.col("granted_on"))).alias("year")
+
+    def counted(batch: DataFrame) -> DataFrame:
+        per_member = (
+            batch.select("member_id", "ms_title_id", F.year(usable_date(F.col("granted_on"))).alias("year"))
+            .filter(F.col("year").isNotNull())
+            .groupBy("member_id", "year", "ms_title_id")
+            .agg(F.count(F.lit(1)).alias("count"))
         )
-        .filter(F.col("year").isNotNull())
-        .join(known, "member_id", "left_semi")
-    )
-    counts = dated.groupBy("year", "ms_title_id").agg(F.count(F.lit(1)).alias("n"))
-    return _run(
-        counts,
-        "title_year_counts_stream",
-        output,
-        checkpoint,
-        lambda batch: count_per_year_and_name(batch, tables.ms_title, "ms_title_id", "title"),
-        available_now,
-        processing_time,
-    )
+        return per_member.join(known, "member_id", "left_semi").select("year", "ms_title_id", "count")
+
+    def named(sums: DataFrame) -> DataFrame:
+        return count_per_year_and_name(sums.withColumnRenamed("count", "n"), tables.ms_title, "ms_title_id", "title")
+
+    return _run_adding(grants, "title_year_counts", counted, named, output, checkpoint, available_now, processing_time)

@@ -13,10 +13,6 @@ from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_connection
 
 
-def _all_history_ids(t):
-    return t.ms_m_status.select("member_id").unionByName(t.ms_m_title.select("member_id")).distinct()
-
-
 CASES = {
     "load_tables": (table_row_counts, False),
     "labelled_subscriptions": (ops.labelled_subscriptions, False),
@@ -40,7 +36,7 @@ CASES = {
     "status_history": (ops.status_history, True),
     "title_history": (ops.title_history, True),
     "member_histories": (ops.member_histories, False),
-    "member_lookup": (lambda t: ops.member_lookup(t, _all_history_ids(t)), False),
+    "member_lookup": (lambda t: ops.member_lookup(t, ops.lapsed_statuses(t).select("member_id")), False),
     "status_year_counts": (ops.status_year_counts, False),
     "title_year_counts": (ops.title_year_counts, False),
     "oldest_title_year": (ops.oldest_title_year, False),
@@ -84,3 +80,10 @@ def test_audit_summary_matches_sql_statement(dataset):
     expected = duck_rows(con, statement("audit_summary"))
     assert_same_rows(actual, expected)
     assert actual, "the test tables hold known integrity problems"
+
+
+def test_lookup_leaves_out_members_not_asked_for(dataset):
+    tables, _ = dataset
+    asked = [r.id for r in tables.members.limit(5).collect()]
+    found = {r.member_id for r in ops.member_lookup(tables, [*asked, -5]).collect()}
+    assert found and found <= set(asked)
