@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: A number of 64 bits holds 33 bits of a gram's hash above its place in the text.
 _PLACE = (1 << 31) - 1
+#: Texts with more letters than this per word, such as Chinese ones, are taken letter by letter.
+MOST_LETTERS = 20
 #: Rows per range when rows are put next to each other, and the most ranges.
 RANGE_ROWS, MOST_RANGES = 2000, 4096
 
@@ -14,7 +16,7 @@ RANGE_ROWS, MOST_RANGES = 2000, 4096
 def order_minhash(df: DataFrame, text: str, name: str, gram_words: int = 2, picked: int = 2, length: int = 64) -> DataFrame:
     """``df`` with a column ``name``: the fingerprint of ``text``, an array of ``length`` numbers below 65536.
 
-    The text's runs of ``gram_words`` words (parted by single spaces; the last runs are shorter) are
+    The text's runs of ``gram_words`` words (parted by white space; the last runs are shorter) are
     numbered by occurrence, so that a repetition counts as a gram of its own, and hashed. The hash values
     form a ring with ``length`` starting points. From each one on, the next ``picked`` grams are taken,
     put back into the order of the text and hashed as a tuple. Equal texts have equal fingerprints;
@@ -41,7 +43,8 @@ def order_minhash(df: DataFrame, text: str, name: str, gram_words: int = 2, pick
     def indexes(column: str) -> Column:
         return F.sequence(F.lit(0), F.size(column) - 1)
 
-    df = df.withColumn(words, F.split(F.coalesce(F.col(text), F.lit("")), " "))
+    df = df.withColumn(words, F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"))
+    df = df.withColumn(words, F.when(F.length(text) > MOST_LETTERS * F.size(words), F.split(text, "")).otherwise(F.col(words)))
     df = df.withColumn(grams, F.sort_array(F.transform(words, lambda w, i: placed(F.xxhash64(w, *[at(words, i + n) for n in range(1, gram_words)]), i.cast("long")))))
     df = df.withColumn(begins, F.filter(indexes(grams), lambda i: differs(grams, i, 31)))
 
