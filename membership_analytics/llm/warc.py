@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 ARCHIVE_BYTES = 1 << 30
 #: Records closer than the gap are fetched by one read, up to the size of a read.
 READ_GAP, READ_BYTES = 1 << 16, 1 << 23
+#: Archive bytes that one task reads back.
+TASK_BYTES = 1 << 24
 _INDEX = "page_id long, url string, record_type string, digest string, archive string, offset long, length long"
 _INDEX_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("digest", pa.string()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 _RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
@@ -50,7 +52,8 @@ def read_archives(index: DataFrame) -> DataFrame:
     Rows are sorted by archive and offset, and neighbouring records are fetched together. A payload
     that does not match its digest is an error.
     """
-    parts = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    parts = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return parts.mapInArrow(_read, _RECORD)
 
 

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 
+from membership_analytics.llm import warc
 from membership_analytics.llm.warc import new_archive_folder, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, digest string"
@@ -26,6 +27,15 @@ def test_round_trip(spark):
     assert [r.page_id for r in read_archives(index.where("page_id in (7, 9)")).orderBy("page_id").collect()] == [7, 9]
 
 
+def test_large_archives_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 20_000)
+    pages = spark.range(300).selectExpr("id page_id", "'u' url", "sha2(cast(id AS string), 512) html", "'' digest")
+    index = write_archives(pages, new_archive_folder(spark))
+    found = read_archives(index)
+    assert found.count() == 300
+    assert found.rdd.getNumPartitions() == sum(r.length for r in index.collect()) // 20_000 + 1 > 2
+
+
 def test_empty_table(spark):
     index = write_archives(spark.createDataFrame([], SCHEMA), new_archive_folder(spark))
     assert read_archives(index).collect() == []
