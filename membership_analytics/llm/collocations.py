@@ -43,14 +43,16 @@ def phrase_collocations(docs: DataFrame, text: str = "text", lang: str = "lang",
 
     A row per word with the words that follow it in its piece, padded at the piece's end, is counted once,
     and a rollup sums these counts for every shorter beginning. Before that, words and pairs are counted by
-    hash, and a window ends where the next pair is too rare for any candidate to go on. The map of frequent
-    pairs has a fixed size; when it fills up, windows get longer and the result stays the same.
+    hash, then runs of three words whose pairs are frequent. A window ends where the next word would complete
+    a run too rare for any candidate. The map of frequent runs has a fixed size; when it fills up, windows get
+    longer and the result stays the same.
 
     Null and empty texts have no words; a null language is ``und``. Repeated rows count as often as they
     stand there. Other columns are ignored. An empty table has no collocations.
     """
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"))
     frequent = _frequent(rows, least_count)
+    frequent |= _frequent(rows, least_count, frequent)
     leads = [f"w{i}" for i in range(1, longest + 1)]
     windows = rows.mapInArrow(partial(_windows, frequent, longest), ", ".join(["lang string", *(f"{w} string" for w in leads), "n long"]))
     rolled = windows.rollup("lang", *leads).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
@@ -93,9 +95,10 @@ def _inner_phrases(words: Column) -> Column:
     return F.array_distinct(F.flatten(runs))
 
 
-def _frequent(rows: DataFrame, least_count: int) -> np.ndarray:
-    """A bit per hash, set for every word and pair of neighbours that occurs ``least_count`` times or more."""
-    grams = rows.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _frequent(rows: DataFrame, least_count: int, pairs: np.ndarray | None = None) -> np.ndarray:
+    """A bit per hash, set for every word and pair of neighbours that occurs ``least_count`` times or more;
+    given those ``pairs``, for every run of three words."""
+    grams = rows.mapInArrow(partial(_count_grams, pairs), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     cell = F.pmod(F.col("gram"), F.lit(MAP_BITS)) + 1
     parts = grams.where(F.col("n") >= least_count).groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
     bits = np.zeros(MAP_BITS // 8, np.uint8)
@@ -126,12 +129,25 @@ def _words(batch: pa.RecordBatch, powers: Powers):
     return data, starts, ends, row, mixed(hashes + own[langs.indices.to_numpy()[row]]), follows
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each word and its successor; the last word has none and gets any."""
-    return mixed(hashes * _NEXT + np.roll(hashes, -1))
+def _runs(hashes: np.ndarray, follows: np.ndarray, frequent: np.ndarray):
+    """Hashes of each word with its successor, and with its next two; and whether there may be a frequent pair
+    and a run of three from two frequent pairs."""
+    two = mixed(hashes * _NEXT + np.roll(hashes, -1))
+    pair = follows & _often(frequent, two)
+    return two, mixed(two * _NEXT + np.roll(hashes, -2)), pair, pair & _later(pair, 1)
 
 
-def _count_grams(batches):
+def _often(frequent: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    cell = (gram & np.uint64(8 * len(frequent) - 1)).astype(np.int64)
+    return (frequent[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _later(flags: np.ndarray, k: int) -> np.ndarray:
+    """The flag of the word ``k`` places further on."""
+    return np.r_[flags[k:], np.zeros(k, bool)][: len(flags)]
+
+
+def _count_grams(pairs: np.ndarray | None, batches):
     powers, held, waiting = Powers(), [], 0
 
     def counted():
@@ -140,8 +156,13 @@ def _count_grams(batches):
 
     for batch in row_slices(batches, "text", 1 << 20):
         *_, hashes, follows = _words(batch, powers)
-        held += [hashes, _pairs(hashes)[follows]]
-        waiting += len(held[-1]) + len(held[-2])
+        if pairs is None:
+            grams = np.r_[hashes, mixed(hashes * _NEXT + np.roll(hashes, -1))[follows]]
+        else:
+            _, three, _, likely = _runs(hashes, follows, pairs)
+            grams = three[likely]
+        held.append(grams)
+        waiting += len(grams)
         if waiting >= _AT_ONCE:
             yield counted()
             held, waiting = [], 0
@@ -154,19 +175,17 @@ def _windows(frequent: np.ndarray, longest: int, batches):
     powers = Powers()
     schema = pa.schema([("lang", pa.string()), *((f"w{i}", pa.string()) for i in range(1, longest + 1)), ("n", pa.int64())])
 
-    def often(gram: np.ndarray) -> np.ndarray:
-        cell = (gram & np.uint64(8 * len(frequent) - 1)).astype(np.int64)
-        return (frequent[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-
     for batch in row_slices(batches, "text", 1 << 20):
         data, starts, ends, row, hashes, follows = _words(batch, powers)
         if not len(hashes):
             continue
-        goes_on = follows & often(_pairs(hashes))
-        size, runs = often(hashes).astype(np.int64), often(hashes)
+        _, three, pair, likely = _runs(hashes, follows, frequent)
+        likely &= _often(frequent, three)
+        runs = _often(frequent, hashes)
+        size = runs.astype(np.int64)
         window = np.where(runs, hashes, _language_number(batch, row))
         for k in range(1, longest):
-            runs = runs & np.r_[goes_on[k - 1 :], np.zeros(k - 1, bool)]
+            runs = runs & (pair if k == 1 else _later(likely, k - 2))
             window = np.where(runs, mixed(window * _NEXT + np.roll(hashes, -k)), window)
             size += runs
         _, first, n = np.unique(window, return_index=True, return_counts=True)
