@@ -7,6 +7,8 @@ tables. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,25 @@ from membership_analytics.llm.simhash import simhash_groups
 from membership_analytics.storage import shared_folder
 
 
+#: The columns that stages work with.
+DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def with_other_columns(stage: Callable) -> Callable:
+    """Lets ``stage`` work on tables with more columns, whatever their names: they come back as they were."""
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in DOCUMENT]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        packed = docs.select(*DOCUMENT, F.struct(*others).alias("other_columns"))
+        return stage(spark, packed, sf_dir).select(*DOCUMENT, "other_columns.*").select(docs.columns)
+
+    return apart
+
+
+@with_other_columns
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and gives all others the language that their text is in.
 
@@ -33,6 +54,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+@with_other_columns
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: that with the smallest number.
 
@@ -47,6 +69,7 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return docs.withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
+@with_other_columns
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; drops documents of which nothing is left.
 
@@ -57,6 +80,7 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@with_other_columns
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings languages and sources near their target weights, with one row per copy of a document.
 
