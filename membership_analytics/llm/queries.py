@@ -128,5 +128,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of four fifths of them."""
     docs = _read(spark, folder, "documents")
     labels = _read(spark, folder, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
-    found = score_toxicity(docs, learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id")), keep=["doc_id"])
+    found = score_toxicity(docs, learn_lexicon(docs, labels), keep=["doc_id"])
     return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -52,17 +52,21 @@ def fold(text: str) -> str:
     return f" {' '.join(_WORD.findall(text.lower().translate(_FOLDED)))} "
 
 
-def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most_texts: int = 50_000) -> Lexicon:
-    """A lexicon from texts with ``toxic`` 1 or 0. At most ``most_texts`` of them are used, by least hash.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", toxic: str = "toxic", most_labels: int = 50_000) -> Lexicon:
+    """A lexicon from the texts of ``docs`` that ``labels`` marks by number, with ``toxic`` 1 or 0.
+
+    At most ``most_labels`` labels are used, those whose hashed number is least.
 
     Terms are words and beginnings of words. From half of the texts, those are taken that toxic texts have
     surely more often than others; the weight is the logarithm of how much more often. Two-word phrases that have
     such a term but are rarer in toxic texts than in others are exceptions. The other half then tells
-    how likely a text is toxic by the weights found in it and its length. Rows with a null label are left
+    how likely a text is toxic by the weights found in it and its length. Null labels and numbers are left
     out. Without labelled texts of both kinds there are no terms, and every text gets the share of toxic ones.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), (F.col(toxic) == 1).alias("toxic")).where("toxic is not null")
-    rows = settled(rows.withColumn("key", F.xxhash64("text")).orderBy("key").limit(most_texts))
+    known = labels.select(F.xxhash64(doc_id).alias("key"), F.col(doc_id).alias("labelled"), (F.col(toxic) == 1).alias("toxic")).dropna()
+    known = known.orderBy("key", "labelled", "toxic").limit(most_labels)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = settled(texts.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("text", "toxic", "key"))
     learned, judged = rows.where("key % 2 = 0"), rows.where("key % 2 != 0")
     bad, good = (learned.where(F.col("toxic") == F.lit(x)).select("text") for x in (True, False))
     n_bad, n_good = bad.count(), good.count()

@@ -28,7 +28,7 @@ def labelled():
 
 
 def test_unseen_texts(spark, labelled):
-    lexicon = learn_lexicon(spark.createDataFrame(labelled[:900] + [(None, None, None, None), (1, "oaf", None, None)], SCHEMA))
+    lexicon = learn_lexicon(table := spark.createDataFrame(labelled[:900] + [(None, None, 1, None), (1, "oaf", None, None)], SCHEMA), table)
     assert {" dolt "} <= set(lexicon.terms) and not {" the ", " path "} & set(lexicon.terms)
     found = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(labelled[900:], SCHEMA), lexicon, keep=["doc_id"]).collect()}
     right = sum((found[i] >= 0.5) == bool(toxic) for i, _, toxic, _ in labelled[900:])
@@ -56,6 +56,6 @@ def test_folding():
 def test_nothing_to_learn_from(spark):
     rows = [(i, f"text {i}", 0, None) for i in range(40)]
     for known in (rows, []):
-        found = score_toxicity(spark.createDataFrame(rows, SCHEMA), learn_lexicon(spark.createDataFrame(known, SCHEMA))).collect()
+        found = score_toxicity(spark.createDataFrame(rows, SCHEMA), learn_lexicon(table := spark.createDataFrame(known, SCHEMA), table)).collect()
         assert len(found) == 40 and all(r.score <= 0.5 for r in found)
     assert score_toxicity(spark.createDataFrame([], SCHEMA), Lexicon({}, [], [0.0, 0.0, 0.0])).collect() == []
