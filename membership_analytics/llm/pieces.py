@@ -24,7 +24,8 @@ def encode_pieces(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text
 
     ``ids`` are those of the SentencePiece library for the BPE model in ``model_file``, without begin or
     end ids; ``decoded`` is its decoding of them. A null text counts as empty: no ids, empty text. The
-    driver reads the file, tasks get its contents. Rows may repeat; other columns are ignored.
+    driver reads the file, tasks get its contents. Rows may repeat, and copies that stand together are encoded once; other columns
+    are ignored.
     """
     with open(model_file, "rb") as file:
         model = file.read()
@@ -37,13 +38,15 @@ def _encoded(model: bytes, batches):
     encoder = loaded(model)
     for batch in row_slices(batches, "text", 1 << 20):
         ids, ends, texts = [], [0], []
-        for text in batch.column("text").to_pylist():
-            own = encoder.encode(text or "")
+        distinct = batch.column("text").fill_null("").dictionary_encode()
+        for text in distinct.dictionary.to_pylist():
+            own = encoder.encode(text)
             ids += own
             ends.append(len(ids))
             texts.append(encoder.library.decode(own) if own else "")
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
+        columns = [values.take(distinct.indices) for values in (lists, pa.array(texts, pa.string()))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "ids", "decoded"])
 
 
 @lru_cache(maxsize=2)

@@ -3,9 +3,10 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
-from membership_analytics.llm.pieces import PieceEncoder, encode_pieces
+from membership_analytics.llm.pieces import PieceEncoder, _encoded, encode_pieces, loaded
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +31,20 @@ def test_rows(spark, model_file):
     found = encode_pieces(spark.createDataFrame(rows, "doc_id long, text string, ids string"), model_file).collect()
     assert sorted((r.doc_id or 0, r.decoded) for r in found) == sorted((i or 0, t or "") for i, t, _ in rows)
     assert all(len(r.ids) > 0 or r.decoded == "" for r in found)
+
+
+def test_empty_table(spark, model_file):
+    assert encode_pieces(spark.createDataFrame([], "doc_id long, text string"), model_file).collect() == []
+
+
+def test_copies_that_stand_together_are_encoded_once(model_file, monkeypatch):
+    with open(model_file, "rb") as file:
+        model = file.read()
+    seen, encode = [], PieceEncoder.encode
+    monkeypatch.setattr(PieceEncoder, "encode", lambda self, text: seen.append(text) or encode(self, text))
+    texts = ["a b", "a b", None, "c", "a b", ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(6)), "text": pa.array(texts)})
+    found = pa.Table.from_batches(list(_encoded(model, [batch]))).to_pylist()
+    assert sorted(seen) == ["", "a b", "c"]
+    assert [(r["doc_id"], r["decoded"]) for r in found] == [(i, t or "") for i, t in enumerate(texts)]
+    assert [r["ids"] for r in found] == [loaded(model).library.encode(t or "") for t in texts]
