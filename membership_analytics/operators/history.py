@@ -55,11 +55,12 @@ def status_history(tables: MembershipTables, *, ordered: bool = True) -> DataFra
     split even one very busy member over several tasks.
     """
     tables.prefetch("members", "ms_m_status", "ms_status")
-    out = _of_known_members(_status_events(tables), tables)
+    out = _of_known_members(status_events(tables), tables)
     return out.orderBy("member_id", "created_at", "id") if ordered else out
 
 
-def _status_events(tables: MembershipTables) -> DataFrame:
+def status_events(tables: MembershipTables) -> DataFrame:
+    """Dated, named status events, those of unknown members included. Columns as in ``status_history``."""
     events = (
         tables.ms_m_status.select("member_id", "ms_status_id", "created_at")
         .withColumn("date", usable_date(day_text(F.col("created_at"))))
@@ -82,11 +83,12 @@ def title_history(tables: MembershipTables, *, ordered: bool = True) -> DataFram
     Columns: member_id, date, year, id, name; with ``ordered``, sorted by member_id, date, id.
     """
     tables.prefetch("members", "ms_m_title", "ms_title")
-    out = _of_known_members(_title_grants(tables), tables)
+    out = _of_known_members(title_grants(tables), tables)
     return out.orderBy("member_id", "date", "id") if ordered else out
 
 
-def _title_grants(tables: MembershipTables) -> DataFrame:
+def title_grants(tables: MembershipTables) -> DataFrame:
+    """Dated, named title grants, those of unknown members included. Columns as in ``title_history``."""
     grants = (
         tables.ms_m_title.select("member_id", "ms_title_id", "granted_on")
         .withColumn("date", usable_date(F.col("granted_on")))
@@ -119,8 +121,8 @@ def member_lookup(tables: MembershipTables, ids: DataFrame | Iterable[int]) -> D
     tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
     wanted = _of_known_members(_id_set(ids, tables.spark), tables)
     columns = ["member_id", "history", "date", "year", "id", "name"]
-    statuses = _status_events(tables).withColumn("history", F.lit("status"))
-    titles = _title_grants(tables).withColumn("history", F.lit("title"))
+    statuses = status_events(tables).withColumn("history", F.lit("status"))
+    titles = title_grants(tables).withColumn("history", F.lit("title"))
     both = statuses.select(*columns).unionByName(titles.select(*columns))
     return both.join(wanted, "member_id", "left_semi")
 
@@ -143,13 +145,20 @@ def _nested(history: DataFrame, sort_keys: list[str], column: str) -> DataFrame:
         _event(F.col("date"), F.col("year"), F.col("id"), F.col("name")).alias("event"),
     )
     years = history.repartition("member_id", "year").groupBy("member_id", "year").agg(
-        F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["event"]).alias("events")
-    )
-    # No two structs share a year, so the arrays behind it are never compared.
-    ordered = F.array_sort(F.collect_list(F.struct("year", "events")))
-    return years.repartition("member_id").groupBy("member_id").agg(
-        F.flatten(F.transform(ordered, lambda x: x["events"])).alias(column)
+        F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["event"]).alias(column)
     )
+    return strung_years(years, [column])
+
+
+def strung_years(years: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ``member_id`` with the arrays in ``columns`` strung together in the order of ``year``."""
+
+    def strung(column: str) -> Column:
+        # No two structs share a year, so the arrays behind it are never compared.
+        ordered = F.array_sort(F.collect_list(F.struct("year", F.col(column).alias("events"))))
+        return F.flatten(F.transform(ordered, lambda x: x["events"])).alias(column)
+
+    return years.repartition("member_id").groupBy("member_id").agg(*[strung(c) for c in columns])
 
 
 def member_histories(tables: MembershipTables) -> DataFrame:
@@ -160,8 +169,8 @@ def member_histories(tables: MembershipTables) -> DataFrame:
     """
     tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
     # Rows of unknown members fall away in the joins below, so they need no join of their own.
-    statuses = _nested(_status_events(tables), ["created_at", "id"], "status_history")
-    titles = _nested(_title_grants(tables), ["date", "id"], "title_history")
+    statuses = _nested(status_events(tables), ["created_at", "id"], "status_history")
+    titles = _nested(title_grants(tables), ["date", "id"], "title_history")
     empty = F.array().cast(EVENT_ARRAY)
     return (
         tables.members.select(F.col("id").alias("member_id"))
