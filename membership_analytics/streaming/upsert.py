@@ -1,13 +1,14 @@
 """Maintaining the per-member history table as status events and title grants stream in.
 
-The table holds one row per member, split into ``buckets`` Parquet partitions by a hash of the
-member id. Each micro-batch of new rows (both streams, unioned) is nested per member and merged
-into the partitions of the members it touches; every other partition is left as it is:
+The table holds a row per member and year with events, and one without a year for every member, so
+that a member with a large share of all events never has to be sorted or rewritten whole. It is split
+into ``buckets`` Parquet partitions by a hash of member and year. Each micro-batch of new rows (both
+streams, unioned) is nested per member and year and merged into the partitions it touches; every
+other partition is left as it is:
 
-1. the batch's rows of known members are named and grouped into per-member event arrays;
+1. the batch's rows of known members are named and grouped into event arrays;
 2. the touched buckets (at most ``buckets`` small integers) select the partitions to read;
-3. the members of those buckets are left-joined with their stored rows and their new events,
-   and the arrays are concatenated and re-sorted;
+3. the stored rows of those buckets meet the new ones, and the arrays are concatenated and re-sorted;
 4. the merged rows are checkpointed (which cuts the lineage back to the partitions being
    replaced) and written with dynamic partition overwrite.
 
@@ -15,6 +16,7 @@ Every rewritten partition records the batch id. If a batch is replayed after a f
 after its partitions were replaced, the partitions already carrying that batch id keep their rows
 as they are, so no event is merged twice. Arrays keep their sort keys (``created_at`` text for
 statuses, the date for titles, then the id) so merged arrays sort exactly like freshly built ones.
+Reading the table strings a member's years together: it then has one row per member.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from membership_analytics.functions.dates import day_text, usable_date
+from membership_analytics.operators.history import strung_years
 from membership_analytics.schemas import EVENT
 from membership_analytics.sources.tables import MembershipTables
 from membership_analytics.storage import read_parquet_or_empty
@@ -46,6 +49,7 @@ TITLE_ENTRY = _entry(T.DateType())
 TABLE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
         T.StructField("applied_batch", T.LongType()),
         T.StructField("status_entries", T.ArrayType(STATUS_ENTRY)),
         T.StructField("title_entries", T.ArrayType(TITLE_ENTRY)),
@@ -78,7 +82,7 @@ def history_events(statuses: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 def _entries(events: DataFrame, tables: MembershipTables) -> DataFrame:
-    """Per member of ``members``: new status and title entries, each array sorted."""
+    """Per member of ``members`` and year: new status and title entries, each array sorted."""
     known = tables.members.select(F.col("id").alias("member_id"))
     names = tables.ms_status.select(
         F.lit("status").alias("kind"), F.col("id").alias("ref_id"), "name"
@@ -97,13 +101,18 @@ def _entries(events: DataFrame, tables: MembershipTables) -> DataFrame:
         )
 
     # Lists keep every row, so a map-side partial aggregate would only add work: shuffle the
-    # rows by member and collect once.
-    return named.repartition("member_id").groupBy("member_id").agg(
+    # rows by member and year and collect once.
+    named = named.select(F.col("member_id").alias("id"), F.year("date").alias("year"), "*")
+    return named.repartition("id", "year").groupBy("id", "year").agg(
         F.array_sort(F.collect_list(F.when(is_status, entry("sort_text")))).alias("new_status"),
         F.array_sort(F.collect_list(F.when(~is_status, entry("date")))).alias("new_title"),
     )
 
 
+def _bucket(buckets: int) -> Column:
+    return bucket_of(F.struct("id", "year"), buckets)
+
+
 def _write(rows: DataFrame, table: str) -> None:
     (
         rows.select(*[f.name for f in TABLE_SCHEMA.fields])
@@ -119,13 +128,14 @@ def initialize_history_table(tables: MembershipTables, table: str, *, buckets: i
 
     This completes a table whose first write was stopped, and takes in members added later.
     """
-    existing = read_parquet_or_empty(tables.spark, table, TABLE_SCHEMA).select("id")
-    rows = tables.members.join(existing, "id", "left_anti").select(
+    existing = read_parquet_or_empty(tables.spark, table, TABLE_SCHEMA).filter("year IS NULL").select("id")
+    rows = tables.members.join(existing, "id", "left_anti").withColumn("year", F.lit(None).cast("int")).select(
         "id",
+        "year",
         F.lit(-1).cast("long").alias("applied_batch"),
         F.array().cast(T.ArrayType(STATUS_ENTRY)).alias("status_entries"),
         F.array().cast(T.ArrayType(TITLE_ENTRY)).alias("title_entries"),
-        bucket_of(F.col("id"), buckets).alias("bucket"),
+        _bucket(buckets).alias("bucket"),
     )
     rows = rows.checkpoint(eager=True)
     if not rows.isEmpty():
@@ -137,14 +147,11 @@ def merge_batch(
 ) -> None:
     """Merge one batch of events (see ``history_events``) into the history table."""
     spark = tables.spark
-    new = _entries(batch, tables).withColumn("bucket", bucket_of(F.col("member_id"), buckets))
+    new = _entries(batch, tables).withColumn("bucket", _bucket(buckets))
     touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
     if not touched:
         return
     stored = read_parquet_or_empty(spark, table, TABLE_SCHEMA).filter(F.col("bucket").isin(touched))
-    members = tables.members.select("id", bucket_of(F.col("id"), buckets).alias("bucket")).filter(
-        F.col("bucket").isin(touched)
-    )
     done = F.coalesce(F.col("applied_batch") >= F.lit(batch_id), F.lit(False))
 
     def merged(stored_col: str, new_col: str, entry: T.StructType) -> Column:
@@ -153,10 +160,10 @@ def merge_batch(
         return F.when(done, F.coalesce(stored_col, empty)).otherwise(combined)
 
     rows = (
-        members.join(stored.drop("bucket"), "id", "left")
-        .join(new.drop("bucket").withColumnRenamed("member_id", "id"), "id", "left")
+        stored.join(new, ["id", "year", "bucket"], "full_outer")
         .select(
             "id",
+            "year",
             F.lit(batch_id).cast("long").alias("applied_batch"),
             merged("status_entries", "new_status", STATUS_ENTRY).alias("status_entries"),
             merged("title_entries", "new_title", TITLE_ENTRY).alias("title_entries"),
@@ -202,8 +209,9 @@ def member_histories_upsert(
 def read_history_table(spark, table: str) -> DataFrame:
     """The maintained table as (id, status_history, title_history)."""
     stored = read_parquet_or_empty(spark, table, TABLE_SCHEMA)
-    return stored.select(
-        "id",
-        F.transform("status_entries", lambda e: e["event"]).alias("status_history"),
-        F.transform("title_entries", lambda e: e["event"]).alias("title_history"),
+    years = stored.select(
+        F.col("id").alias("member_id"),
+        "year",
+        *[F.transform(f"{kind}_entries", lambda e: e["event"]).alias(f"{kind}_history") for kind in ("status", "title")],
     )
+    return strung_years(years, ["status_history", "title_history"]).withColumnRenamed("member_id", "id")
