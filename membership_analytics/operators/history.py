@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membership_analytics.functions.dates import day_text, usable_date
+from membership_analytics.functions.expand import expand_counts
 from membership_analytics.schemas import EVENT_ARRAY
 from membership_analytics.sources.tables import MembershipTables
 
@@ -117,14 +118,17 @@ def member_lookup(tables: MembershipTables, ids: DataFrame | Iterable[int]) -> D
 
     ``ids`` is a one-column DataFrame of member ids (any size; it is semi-joined) or a Python
     collection of ids. Columns: member_id, history ('status' or 'title'), date, year, id, name.
+    Equal rows are counted before they meet the ids and repeated afterwards, so that no task gets all
+    rows of a member with a large share of them.
     """
     tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
-    wanted = _of_known_members(_id_set(ids, tables.spark), tables)
+    wanted = _of_known_members(_id_set(ids, tables.spark).distinct(), tables)
     columns = ["member_id", "history", "date", "year", "id", "name"]
     statuses = status_events(tables).withColumn("history", F.lit("status"))
     titles = title_grants(tables).withColumn("history", F.lit("title"))
     both = statuses.select(*columns).unionByName(titles.select(*columns))
-    return both.join(wanted, "member_id", "left_semi")
+    counted = both.groupBy(*columns).agg(F.count("*").alias("n"))
+    return expand_counts(counted.join(wanted, "member_id", "left_semi"), "n").select(*columns)
 
 
 def _event(date: Column, year: Column, id_: Column, name: Column) -> Column:

@@ -7,15 +7,20 @@ member alone holds over half of all status rows and a large k x m lapse fan-out.
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from membership_analytics import operators as ops
+from membership_analytics.operators import export
 from membership_analytics.schemas import TABLE_NAMES
 from membership_analytics.sources import read_parquet_tables
 from membership_analytics.sql_statements import statement
+from membership_analytics.streaming import upsert
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_connection
+from tests.fixtures import build_tables
 
 HOT = 1
 
@@ -77,3 +82,27 @@ def test_lapse_detail_rows_are_spread_over_tasks(skewed):
     hot_rows = detail.filter(F.col("member_id") == HOT).count()
     assert hot_rows * 2 > sum(per_task)
     assert max(per_task) < hot_rows
+
+
+def test_history_rows_looked_up_are_spread_over_tasks(spark):
+    """Equal rows meet the ids as one: a member with very many of them burdens no task. Rows made up for the test."""
+    rows = [(HOT, 10004, 1, 1, "", f"2019-01-0{1 + i % 2} 08:00:00", "") for i in range(200_000)] + [(2, 1, 1, 1, "", "2019-01-01 08:00:00", "")] * 3
+    found = ops.member_lookup(build_tables(spark, ms_m_status=rows, ms_m_title=[]), [HOT, HOT, 2, 98])
+    per_task = found.select("member_id").rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(per_task) == 200_003 and max(per_task) < 200_000
+
+
+def test_documents_of_histories_are_exact_under_skew(skewed):
+    tables, _ = skewed
+    expected = {r.id: json.loads(r.json) for r in export.member_documents(ops.member_histories(tables)).collect()}
+    found = export.member_history_documents(tables).collect()
+    assert len(found) == len(expected) and {r.id: json.loads(r.json) for r in found} == expected
+
+
+def test_stored_histories_are_split_by_year(spark, skewed, scratch):
+    """No row of the table that streams keep up to date holds all events of a member."""
+    tables, _ = skewed
+    upsert.initialize_history_table(tables, scratch, buckets=4)
+    upsert.merge_batch(upsert.history_events(tables.ms_m_status, tables.ms_m_title), 0, tables, scratch, buckets=4)
+    entries = spark.read.parquet(scratch).filter(F.col("id") == HOT).select(F.size("status_entries").alias("n"))
+    assert entries.agg(F.max("n")).first()[0] * 4 < entries.agg(F.sum("n")).first()[0]
