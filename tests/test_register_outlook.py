@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from membership_analytics import operators as ops
+from membership_analytics.operators.paths import _needed_names, named_status_sequences
 from membership_analytics.plans import jobs
 from membership_analytics.sources.tables import read_parquet_tables
 from membership_analytics.sql_statements import statement
@@ -104,6 +106,37 @@ def test_paths_equal_full_enumeration(spark, request, data):
     assert len(found) == len(expected) and dict(found) == expected and expected
 
 
+def test_long_histories_keep_what_short_paths_need():
+    dice = random.Random(3)
+    for longest in (1, 2, 3, 4):
+        for size in (1, 5, 12, 60):
+            names = dice.choices("abc", weights=[6, 3, 1], k=size)
+            kept = _needed_names(names, longest)
+            for path in (p for n in range(1, longest + 1) for p in itertools.product("abc", repeat=n)):
+                found = [all(name in rest for name in path) for rest in (iter(names), iter(kept))]
+                assert found[0] == found[1]
+    assert len(_needed_names(dice.choices("abc", k=20_000), 4)) < 100
+
+
+def test_a_very_long_history_is_shortened_and_changes_no_path(spark):
+    """Rows made up for the test: member 1 changes status every day for three years."""
+    event = lambda member, day, status: (member, status, 1, 1, "", f"{day} 08:00:00", f"{day} 08:00:00")
+    days = [str(dt.date(2015, 1, 1) + dt.timedelta(days=i)) for i in range(1000)]
+    rows = [event(1, day, 1 + i % 3 % 2 + i % 2) for i, day in enumerate(days)]
+    rows += [event(m, days[200 * i + m], status) for m in range(2, 30) for i, status in enumerate([1, 2, 1, 3][: 1 + m % 4])]
+    names = {1: "Active", 2: "Lapsed", 3: "Retired"}
+    tables = build_tables(spark, {"members": [(m,) for m in range(1, 30)], "ms_status": list(names.items()), "ms_m_status": rows})
+    whole = {r.member_id: r.names for r in named_status_sequences(tables).collect()}
+    short = {r.member_id: r.names for r in named_status_sequences(tables, 4).collect()}
+    ordered = [names[r[1]] for r in rows[:1000]]
+    assert whole[1] == [n for n, before in zip(ordered, [None, *ordered]) if n != before]
+    assert len(short[1]) < 50 and all(short[m] == whole[m] for m in range(2, 30))
+    found = {tuple(r.path): r.members for r in ops.status_paths(tables, min_members=7).collect()}
+    takes = lambda path, history: all(name in rest for rest in [iter(history)] for name in path)
+    expected = {p: sum(takes(p, h) for h in whole.values()) for n in range(2, 6) for p in itertools.product(names.values(), repeat=n)}
+    assert found == {p: n for p, n in expected.items() if n >= 7} and found
+
+
 def test_members_over_months(spark, scratch):
     rows = [(i, i % 900, 1, f"20{10 + i % 5}-0{1 + i % 9}-15", f"20{11 + i % 5}-02-0{1 + i % 9}") for i in range(3000)]
     rows += [(5000, 7, 1, "2011-01-31", None), (5001, None, 1, "2011-01-31", None), (5002, 1000, 1, "2012-02-02", "2012-02-01")]
