@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from membership_analytics.operators.history import status_events, title_grants
+from membership_analytics.operators.history import member_histories
 from membership_analytics.operators.lapses import lapsed_counts
 from membership_analytics.operators.subscriptions import (
     active_subscription_counts,
@@ -116,56 +116,31 @@ def titles_by_year_json(tables: MembershipTables, *, as_of_year: int | None = No
     return titles_document(titles_by_year(tables, as_of_year=as_of_year, ordered=False))
 
 
-def _event_json(date: Column, year: Column, id_: Column, name: Column) -> Column:
-    day = F.date_format(date, "yyyy-MM-dd")
-    return F.to_json(F.struct(day.alias("Date"), year.alias("Year"), id_.alias("ID"), name.alias("Name")), JSON_OPTIONS)
-
-
-def _member_json(id_: Column, statuses: Column, titles: Column) -> Column:
-    """A member's document from two arrays of JSON texts."""
-    parts = [F.lit('{"ID":'), F.coalesce(id_.cast("string"), F.lit("null")), F.lit(',"StatusHistory":['), F.concat_ws(",", statuses), F.lit('],"TitleHistory":['), F.concat_ws(",", titles), F.lit("]}")]
-    return F.concat(*parts)
-
-
 def member_documents(histories: DataFrame) -> DataFrame:
     """Columns id, json: one ``{"ID", "StatusHistory", "TitleHistory"}`` object per member."""
 
     def events(column: str) -> Column:
-        return F.transform(F.col(column), lambda e: _event_json(e["date"], e["year"], e["id"], e["name"]))
-
-    return histories.select("id", _member_json(F.col("id"), events("status_history"), events("title_history")).alias("json"))
-
-
-def _year_texts(history: DataFrame, sort_keys: list[str], kind: str) -> DataFrame:
-    """The events of a member and year in order, as one text of JSON objects with commas between."""
-    event = F.struct("date", "year", "id", "name").alias("event")
-    keyed = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(sort_keys)], event)
-    json = lambda e: _event_json(e["date"], e["year"], e["id"], e["name"])
-    in_order = F.transform(F.array_sort(F.collect_list(keyed)), lambda x: json(x["event"]))
-    years = history.repartition("member_id", "year").groupBy("member_id", "year").agg(F.concat_ws(",", in_order).alias("text"))
-    return years.select(F.col("member_id").alias("id"), F.lit(kind).alias("kind"), "year", "text")
-
-
-def member_history_documents(tables: MembershipTables) -> DataFrame:
-    """The ``member_documents`` of all ``member_histories``, without ever holding a member's events as rows.
-
-    Events become text year by year in many tasks, and a member's document is strung together from
-    these texts. A member with a large share of all events thus needs room for the document alone.
-    """
-    tables.prefetch("members", "ms_m_status", "ms_status", "ms_m_title", "ms_title")
-    statuses = _year_texts(status_events(tables), ["created_at", "id"], "status")
-    titles = _year_texts(title_grants(tables), ["date", "id"], "title")
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("kind", "string"), ("year", "int"), ("text", "string"))]
-    members = tables.members.select("id", *nothing)
-    parts = members.unionByName(statuses.unionByName(titles).filter("id IS NOT NULL"))
-
-    def texts(kind: str) -> Column:
-        years = F.collect_list(F.when(F.col("kind") == kind, F.struct("year", "text")))
-        return F.transform(F.array_sort(years), lambda y: y["text"])
+        return F.transform(
+            F.col(column),
+            lambda e: F.struct(
+                F.date_format(e["date"], "yyyy-MM-dd").alias("Date"),
+                e["year"].alias("Year"),
+                e["id"].alias("ID"),
+                e["name"].alias("Name"),
+            ),
+        )
 
-    json = _member_json(F.col("id"), texts("status"), texts("title"))
-    whole = parts.repartition("id").groupBy("id").agg(F.count_if(F.col("kind").isNull()).alias("rows"), json.alias("json"))
-    return whole.filter("rows > 0").withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).select("id", "json")
+    return histories.select(
+        "id",
+        F.to_json(
+            F.struct(
+                F.col("id").alias("ID"),
+                events("status_history").alias("StatusHistory"),
+                events("title_history").alias("TitleHistory"),
+            ),
+            JSON_OPTIONS,
+        ).alias("json"),
+    )
 
 
 def export_member_histories(tables: MembershipTables, folder: str) -> DataFrame:
@@ -174,7 +149,8 @@ def export_member_histories(tables: MembershipTables, folder: str) -> DataFrame:
     Returns the written documents read back, as (id, json).
     """
     spark = tables.spark
-    member_history_documents(tables).select("json").write.mode("overwrite").text(folder)
-    # Every line begins with the id, so the rest of a long one need not be parsed for it.
-    id_ = F.substring_index(F.substring("value", len('{"ID":') + 1, 21), ",", 1)
-    return spark.read.text(folder).select(id_.try_cast("long").alias("id"), F.col("value").alias("json"))
+    member_documents(member_histories(tables)).select("json").write.mode("overwrite").text(folder)
+    written = spark.read.text(folder)
+    return written.select(
+        F.get_json_object("value", "$.ID").cast("long").alias("id"), F.col("value").alias("json")
+    )
