@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from membership_analytics.functions.dates import day_text, is_malformed_date, usable_date
 from membership_analytics.functions.expand import expand_counts
+from membership_analytics.functions.marks import marks_of, with_mark
 from membership_analytics.sources.tables import MembershipTables
 
 
@@ -35,6 +36,38 @@ RULES = {
 }
 
 
+def _with_reason(rows: DataFrame, rules: Rules, lookup: DataFrame) -> DataFrame:
+    """``rows`` with the first ``reason`` that a row gives by itself: an unknown type or unusable dates."""
+    types = lookup.select(F.col("id").alias("known_type")).distinct()
+    day = lambda c: day_text(F.col(c))
+    reasons = [F.when(F.col("known_type").isNull(), "unknown_type")]
+    reasons += [F.when(is_malformed_date(day(c)), "bad_date") for c in rules.dates]
+    if rules.span:
+        reasons.append(F.when(usable_date(day(rules.span[1])) < usable_date(day(rules.span[0])), "reversed"))
+    return rows.join(types, F.col(rules.type_id) == F.col("known_type"), "left").withColumn("reason", F.coalesce(*reasons)).drop("known_type")
+
+
+def suspect_marks(rows: DataFrame, rules: Rules, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Bitmaps of the members in ``rows`` that are not in ``members``, and of the hashes of rows that may be repeated."""
+    unknown = rows.select("member_id").distinct().join(members.select(F.col("id").alias("member_id")), "member_id", "left_anti")
+    if rules.may_repeat:
+        return marks_of(unknown), None
+    return marks_of(unknown), marks_of(rows.groupBy(_content(rows, rules).alias("content")).agg(F.count("*").alias("n")).where("n > 1").select("content"))
+
+
+def _content(rows: DataFrame, rules: Rules) -> Column:
+    return F.xxhash64(*[c for c in rows.columns if c != rules.id])
+
+
+def split_suspects(rows: DataFrame, rules: Rules, marks: tuple[DataFrame, DataFrame | None]) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely have a known member and no equal row, and all others. Only these must meet other rows."""
+    unknown, repeated = marks
+    marked = with_mark(rows, F.col("member_id"), unknown, "perhaps_unknown")
+    marked = with_mark(marked, _content(rows, rules), repeated, "perhaps_repeated") if repeated else marked.withColumn("perhaps_repeated", F.lit(False))
+    suspect = F.col("perhaps_unknown") | F.col("perhaps_repeated")
+    return marked.where(~suspect).select(*rows.columns), marked.where(suspect).select(*rows.columns)
+
+
 def judged_rows(rows: DataFrame, rules: Rules, members: DataFrame, lookup: DataFrame) -> DataFrame:
     """``rows`` with the first ``reason`` not to trust them; NULL for clean ones.
 
@@ -44,16 +77,10 @@ def judged_rows(rows: DataFrame, rules: Rules, members: DataFrame, lookup: DataF
     """
     columns = rows.columns
     known = members.select(F.col("id").alias("known_member")).distinct()
-    types = lookup.select(F.col("id").alias("known_type")).distinct()
-    day = lambda c: day_text(F.col(c))
-    reasons = [F.when(F.col("known_member").isNull(), "unknown_member"), F.when(F.col("known_type").isNull(), "unknown_type")]
-    reasons += [F.when(is_malformed_date(day(c)), "bad_date") for c in rules.dates]
-    if rules.span:
-        reasons.append(F.when(usable_date(day(rules.span[1])) < usable_date(day(rules.span[0])), "reversed"))
 
     def checked(some: DataFrame) -> DataFrame:
-        joined = some.join(known, F.col("member_id") == F.col("known_member"), "left").join(types, F.col(rules.type_id) == F.col("known_type"), "left")
-        return joined.withColumn("reason", F.coalesce(*reasons)).drop("known_member", "known_type")
+        joined = _with_reason(some.join(known, F.col("member_id") == F.col("known_member"), "left"), rules, lookup)
+        return joined.withColumn("reason", F.when(F.col("known_member").isNull(), "unknown_member").otherwise(F.col("reason"))).drop("known_member")
 
     if rules.may_repeat:
         return checked(rows)
@@ -88,11 +115,16 @@ def load_clean_tables(tables: MembershipTables, terms: DataFrame, output: str) -
     spark, counts = tables.spark, []
     for name, rules in RULES.items():
         rows = terms if name == "fn_m_subscription_term" else getattr(tables, name)
-        judged = judged_rows(rows, rules, tables.members, getattr(tables, rules.lookup)).persist(StorageLevel.MEMORY_AND_DISK)
+        lookup = getattr(tables, rules.lookup)
+        marks = tuple(m and m.persist(StorageLevel.MEMORY_AND_DISK) for m in suspect_marks(rows, rules, tables.members))
+        plain, suspects = split_suspects(rows, rules, marks)
+        suspects = judged_rows(suspects, rules, tables.members, lookup).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = _with_reason(plain, rules, lookup).unionByName(suspects)
         clean, quarantined = f"{output}/clean/{name}", f"{output}/quarantined/{name}"
         _typed(judged.filter("reason IS NULL").drop("reason"), rules.dates).write.mode("overwrite").parquet(clean)
         judged.filter("reason IS NOT NULL").write.mode("overwrite").parquet(quarantined)
-        judged.unpersist()
+        for kept in (suspects, *filter(None, marks)):
+            kept.unpersist()
         written = spark.read.parquet(clean).select(F.lit(None).cast("string").alias("reason")).union(spark.read.parquet(quarantined).select("reason"))
         counts.append(written.groupBy("reason").agg(F.count("*").alias("count")).select(F.lit(name).alias("source_table"), "reason", "count"))
     return reduce(DataFrame.union, counts)

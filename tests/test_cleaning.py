@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from membership_analytics.plans import jobs
-from membership_analytics.sources.cleaning import load_clean_tables
+from membership_analytics.sources.cleaning import RULES, load_clean_tables, split_suspects, suspect_marks
 from membership_analytics.sql_statements import statement
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_connection
@@ -47,3 +47,14 @@ def test_rows_written(spark, scratch):
     assert_same_rows(read("quarantined/ms_m_status"), [(*statuses[1], "repeated")] * 2 + [(*statuses[4], "unknown_member"), (*statuses[5], "bad_date")])
     assert read("clean/fn_m_subscription_term") == [(4, 1, 1, dt.date(2020, 1, 1), None)]
     assert_same_rows(read("quarantined/fn_m_subscription_term"), [(*terms[0], "repeated"), (*terms[2], "reversed"), (*terms[3], "unknown_type")])
+
+
+def test_only_suspect_rows_meet_others(spark):
+    """Rows of known members without an equal row are judged where they are read, and no suspect is missed."""
+    terms = spark.range(20_000).selectExpr("id", "id % 10000 AS member_id", "id % 7 AS fn_subscription_id", "CAST(id AS string) AS starts_on", "CAST(NULL AS string) AS ends_on")
+    terms = terms.union(terms.where("id % 100 = 0").withColumn("id", terms.id + 50_000))
+    members = spark.range(9_900)
+    rules = RULES["fn_m_subscription_term"]
+    plain, suspects = split_suspects(terms, rules, suspect_marks(terms, rules, members))
+    assert plain.where("member_id >= 9900 OR id % 100 = 0").isEmpty()
+    assert suspects.count() < 700 and plain.count() + suspects.count() == terms.count()
