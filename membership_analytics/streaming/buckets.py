@@ -49,19 +49,23 @@ def _slots(stored: DataFrame) -> DataFrame:
 
 
 def merge_buckets(
-    new: DataFrame, batch_id: int, table: str, schema: T.StructType, *, key: str, combine: Callable[[DataFrame], DataFrame], buckets: int
+    new: DataFrame, batch_id: int, table: str, schema: T.StructType, *, key: str, combine: Callable[[DataFrame], DataFrame], buckets: int, apart: bool = False
 ) -> None:
     """Bring the buckets that ``new`` touches up to date. Running a batch again changes nothing.
 
     ``new`` has the columns of ``schema``. ``combine`` makes the rows to keep out of stored and new ones
-    together; rows of different ``key`` must not depend on each other there.
+    together; rows of different ``key`` must not depend on each other there. With ``apart`` each bucket is a task of
+    its own, whose memory does not grow with the table: ``combine`` then groups by ``bucket`` before all else.
     """
     stored = read_parquet_or_empty(new.sparkSession, table, _with_own(schema)).filter(F.col("batch") < batch_id)
     slots = _slots(stored)
     touched = new.select(bucket_of(F.col(key), buckets).alias("bucket")).distinct()
     kept = stored.join(F.broadcast(slots), ["bucket", "slot"], "left_semi").join(F.broadcast(touched), "bucket", "left_semi")
+    rows = kept.select(*schema.names).union(new.select(*schema.names))
+    if apart:
+        rows = rows.withColumn("bucket", bucket_of(F.col(key), buckets)).repartitionById(buckets, "bucket")
     (
-        combine(kept.select(*schema.names).union(new.select(*schema.names)))
+        combine(rows)
         .withColumn("bucket", bucket_of(F.col(key), buckets))
         .join(F.broadcast(slots), "bucket", "left")
         .withColumn("slot", F.coalesce(1 - F.col("slot"), F.lit(0)))

@@ -42,8 +42,9 @@ def watched_days(statuses: DataFrame, members: DataFrame) -> DataFrame:
 
 def _with_returns(days: DataFrame, within: int) -> DataFrame:
     """Stored and new days together, each lapse with the first return that follows ``within`` so many days."""
-    following = Window.partitionBy("member_id").orderBy(F.unix_date("day")).rangeBetween(1, within)
-    merged = days.groupBy("member_id", "day").agg(F.max("lapsed").alias("lapsed"), F.max("active").alias("active"))
+    apart = [c for c in ("bucket", "member_id") if c in days.columns]
+    following = Window.partitionBy(*apart).orderBy(F.unix_date("day")).rangeBetween(1, within)
+    merged = days.groupBy(*apart, "day").agg(F.max("lapsed").alias("lapsed"), F.max("active").alias("active"))
     return merged.withColumn("returned_on", F.when(F.col("lapsed"), F.min(F.when(F.col("active"), F.col("day"))).over(following)))
 
 
@@ -55,7 +56,7 @@ def watch_lapses(statuses: DataFrame, members: DataFrame, *, table: str, checkpo
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_buckets(watched_days(batch, members), batch_id, table, WATCHED_DAYS, key="member_id", combine=partial(_with_returns, within=days), buckets=buckets)
+        merge_buckets(watched_days(batch, members), batch_id, table, WATCHED_DAYS, key="member_id", combine=partial(_with_returns, within=days), buckets=buckets, apart=True)
 
     query = (
         statuses.writeStream.queryName("lapse_watch_stream")

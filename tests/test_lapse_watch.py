@@ -71,3 +71,14 @@ def test_a_small_batch_leaves_most_of_a_large_table(spark, scratch):
     merge(spark.range(3), 1)
     assert before <= files() and len(files() - before) <= 3
     assert buckets.read_buckets(spark, f"{scratch}/table", lapses.WATCHED_DAYS).count() == 5000
+
+
+def test_each_bucket_is_a_task_of_its_own(spark, tables_sf0001, scratch, monkeypatch):
+    """However little a batch has per member, a task holds one bucket, so its memory does not grow with the table."""
+    combine, task = lapses._with_returns, F.date_add(F.lit("2000-01-01").cast("date"), F.spark_partition_id())
+    monkeypatch.setattr(lapses, "_with_returns", lambda days, within: combine(days, within).withColumn("returned_on", task))
+    tables_sf0001.ms_m_status.write.parquet(f"{scratch}/landing")
+    stream = counts.read_table_stream(spark, "ms_m_status", f"{scratch}/landing")
+    lapses.watch_lapses(stream, tables_sf0001.members, table=f"{scratch}/table", checkpoint=f"{scratch}/checkpoint", buckets=5)
+    found = spark.read.parquet(f"{scratch}/table").select("returned_on", "bucket").distinct().collect()
+    assert len(found) == len({r.returned_on for r in found}) == len({r.bucket for r in found}) == 5
