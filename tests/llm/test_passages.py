@@ -2,10 +2,14 @@
 
 import random
 import re
+import tracemalloc
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
+from membership_analytics.llm import passages
 from membership_analytics.llm.batches import Powers, prefix_sums, row_slices, span_hashes, text_buffer, word_spans
 from membership_analytics.llm.passages import remove_repeated_passages
 
@@ -67,3 +71,16 @@ def test_words_and_hashes_do_not_depend_on_place():
         powers = Powers()
         hashes = span_hashes(prefix_sums(data, powers), starts, ends, powers)
         assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(np.unique(hashes))
+
+
+def test_memory_of_a_task_stays_small():
+    """Long batches are worked through in small parts, whatever the length of the batch."""
+    texts = [" ".join(f"w{i}x{j % 97}" for j in range(700)) for i in range(1500)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "doc_id": list(range(1500)), "tag": pa.array([0] * 1500, pa.int32())})
+    often_met = SimpleNamespace(value=np.full(1 << 16, 255, np.uint8))
+    for work in (partial(passages._count, 13, 5, 1 << 18), partial(passages._repeated, 13, 5, often_met)):
+        tracemalloc.start()
+        rows = sum(found.num_rows for found in work([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows and most < 60 << 20
