@@ -1,9 +1,12 @@
 """Language detection on invented languages: held-out accuracy, mixtures and odd rows."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
+from membership_analytics.llm import language
 from membership_analytics.llm.language import detect_languages, train_languages
 
 SYLLABLES = {"aa": "ka to mi ru sen ol".split(), "bb": "schu berg ter ein ach ül".split(), "cc": "que oi eau tion é le".split()}
@@ -43,3 +46,15 @@ def test_odd_texts(spark, model):
     assert found[3] == found[4] and found[3][1] != "und" and found[5][1] == "aa"
     none = spark.createDataFrame([], "lang string, text string")
     assert detect_languages(spark.createDataFrame(rows, "doc_id long, text string"), train_languages(none)).first().lang_pred == "und"
+
+
+def test_many_short_texts_take_little_memory():
+    """What a slice of texts takes depends on their letters, not on how many texts they are."""
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, language.CELLS, 20) for _ in range(4000)]
+    logs = np.log(rng.dirichlet(np.ones(language.CELLS), 3))
+    tracemalloc.start()
+    found = language._mixtures(texts, logs)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and most < 40e6
