@@ -89,10 +89,9 @@ def test_neighbours_share_one():
     """After any word, the probabilities of all words add up to one."""
     rng = np.random.default_rng(1)
     own, pairs = rng.dirichlet(np.ones(6)), rng.integers(0, 4, (6, 6))
-    frequent = pa.table({"word_hash": range(6), "n": pairs.sum(1), "log10p": np.log10(own)})
-    at = np.flatnonzero(pairs.ravel())
-    follows = lm._follows(frequent, pa.table({"pair": at, "n": pairs.ravel()[at]}))
-    gains = lm._gains(follows, np.repeat(np.arange(6), 6), np.tile(np.arange(6), 6)).reshape(6, 6)
+    n = pairs.sum(1)
+    left = lm._left(n, lm._strength(n))
+    gains = np.array([left[v] + lm._more(pairs[v], np.full(6, lm._strength(n[v])), np.log10(own)) for v in range(6)])
     assert np.allclose((own * 10**gains).sum(1), 1, atol=1e-5)
 
 
@@ -125,3 +124,20 @@ def test_bits_predicted_alike_are_taken_together():
             found[*begun, b, bool(single)] = k
             assert [z, o] == [sum(v for key, v in expected.items() if key[:3] == (*begun, value)) for value in (0, 1)]
         assert found == expected
+
+
+def test_every_pair_of_neighbours_counts(spark, monkeypatch):
+    """However large the corpus, rare pairs count as in a small one: whether the second word, the first, both or
+    none are frequent, what a pair adds follows from its count and the words' own probabilities."""
+    dice = random.Random(5)
+    rows = [(i, made_up(dice, 60, 2), i % 7 != 2, None) for i in range(300)]
+    rows += [(1000 + i, "berg th sen-ol sen-ol er ka-mi", i < 2, None) for i in range(4)]  # the rare words' pairs
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    scores = lambda: {r.doc_id: r.score for r in lm.text_likelihood(docs, F.col("trains")).collect()}
+    monkeypatch.setattr(lm, "_strength", lambda n: np.log10(5.0) + 0 * np.asarray(n))  # the same for rare words
+    known = scores()
+    for frequent, tokens in ((1 << 10, 1 << 10), (40, 1 << 8)):
+        monkeypatch.setattr(lm, "FREQUENT", frequent)
+        monkeypatch.setattr(lm, "COUNTED_AT_ONCE", tokens)
+        found = scores()
+        assert found.keys() == known.keys() and all(abs(found[i] - known[i]) < 1e-4 for i in known)
